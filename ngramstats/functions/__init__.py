@@ -12,6 +12,7 @@ from ngramstats.functions.text import (
     parse_int64,
     path_inside,
     split_lines,
+    squeezed_form,
     strip_control,
     tokenize,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "parse_int64",
     "path_inside",
     "split_lines",
+    "squeezed_form",
     "strip_control",
     "tokenize",
 ]

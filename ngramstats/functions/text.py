@@ -47,10 +47,16 @@ def normalize_text(line: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(_col(line), NON_ALNUM, " ")))
 
 
+def squeezed_form(line: Column | str) -> Column:
+    """A line's tokens joined by single spaces: runs of non-alphanumerics
+    become one space, the ends are trimmed and letters lower-cased."""
+    return F.lower(F.trim(F.regexp_replace(_col(line), NON_ALNUM + "+", " ")))
+
+
 def tokenize(line: Column | str) -> Column:
     """The word tokens of a line: maximal runs of ASCII letters and digits,
     lower-cased. Never yields an empty token; an empty line gives ``[]``."""
-    squeezed = F.lower(F.trim(F.regexp_replace(_col(line), NON_ALNUM + "+", " ")))
+    squeezed = squeezed_form(line)
     return F.when(squeezed == F.lit(""), F.array().cast("array<string>")) \
         .otherwise(F.split(squeezed, " ", -1))
 

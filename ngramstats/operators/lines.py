@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ngramstats.functions.text import split_lines, tokenize
+from ngramstats.functions.text import squeezed_form as line_form_of, split_lines
 
 RECORD_COLUMNS = ("file_id", "line_no", "value", "written_at", "read_at")
 
@@ -46,9 +46,12 @@ def physical_lines(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def tokenized(lines: DataFrame) -> DataFrame:
-    """Add ``tokens ARRAY<STRING>`` and ``n_tokens INT`` to a lines frame."""
+    """Add ``form STRING`` (tokens joined by single spaces), ``tokens
+    ARRAY<STRING>`` and ``n_tokens INT`` to a lines frame."""
     return (lines
-            .withColumn("tokens", tokenize("line"))
+            .withColumn("form", line_form_of("line"))
+            .withColumn("tokens", F.when(F.col("form") == "", F.array().cast("array<string>"))
+                        .otherwise(F.split("form", " ", -1)))
             .withColumn("n_tokens", F.size("tokens").cast("int")))
 
 

@@ -17,31 +17,44 @@ from ngramstats.functions.text import format_fraction
 ORDERS = (1, 2, 3)
 
 
-def _window(tokens: F.Column, p0: F.Column, n: int) -> F.Column:
-    words = [F.get(tokens, p0 + i) for i in range(n)]
-    return words[0] if n == 1 else F.concat_ws(" ", *words)
+def _gram_pattern(n: int) -> str:
+    """A zero-width match at every token start that captures the next ``n`` tokens."""
+    return r"(?<![a-z0-9])(?=([a-z0-9]+" + r"(?: [a-z0-9]+)" * (n - 1) + "))"
+
+
+def ngram_array(form: F.Column, tokens: F.Column, n: int) -> F.Column:
+    """All n-grams of order ``n`` of a line, in order, as one array.
+
+    ``form`` is the line's tokens joined by single spaces. The n-grams are
+    matched inside the row, so generating them is linear in the line length
+    and no output row carries the whole token array.
+    """
+    if n == 1:
+        return tokens
+    return F.regexp_extract_all(form, F.lit(_gram_pattern(n)), 1)
 
 
 def occurrences(lines: DataFrame, orders: Sequence[int] = ORDERS, keep: Sequence[str] = ()) -> DataFrame:
     """Every n-gram occurrence of the requested orders.
 
-    ``lines`` needs ``tokens`` and ``n_tokens``; it should already hold only
-    kept lines. Output: the ``keep`` columns, ``n INT``, ``pos INT`` (1-based
-    position of the first token) and ``ngram STRING``.
+    ``lines`` needs ``form`` and ``tokens`` (see ``tokenized``) and should
+    already hold only kept lines. Output: the ``keep`` columns, ``n INT``,
+    ``pos INT`` (1-based position of the first token) and ``ngram STRING``.
     """
     orders = tuple(sorted(set(orders)))
-    base = lines.select(*keep, "tokens", "n_tokens",
-                        F.posexplode("tokens").alias("p0", "w1"))
-    tok, p0, size = F.col("tokens"), F.col("p0"), F.col("n_tokens")
-    slots = []
-    for n in orders:
-        gram = F.col("w1") if n == 1 else _window(tok, p0, n)
-        slot = F.struct(F.lit(n).cast("int").alias("n"), gram.alias("ngram"))
-        slots.append(slot if n == 1 else F.when(p0 + n <= size, slot))
-    return (base
-            .select(*keep, (p0 + 1).cast("int").alias("pos"),
-                    F.inline(F.array_compact(F.array(*slots))))
-            .select(*keep, "n", "pos", "ngram"))
+    form, tok = F.col("form"), F.col("tokens")
+    if len(orders) == 1:
+        base = lines.select(*keep, F.lit(orders[0]).cast("int").alias("n"), "form", "tokens")
+        grams = ngram_array(form, tok, orders[0])
+    else:
+        base = lines.select(*keep, "form", "tokens",
+                            F.explode(F.array(*[F.lit(n).cast("int") for n in orders])).alias("n"))
+        grams = None
+        for n in orders:
+            grams = (F.when(F.col("n") == n, ngram_array(form, tok, n)) if grams is None
+                     else grams.when(F.col("n") == n, ngram_array(form, tok, n)))
+    return (base.select(*keep, "n", F.posexplode(grams).alias("p0", "ngram"))
+            .select(*keep, "n", (F.col("p0") + 1).cast("int").alias("pos"), "ngram"))
 
 
 def count_ngrams(occ: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,20 +116,16 @@ def ngram_model(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def split_trigram(df: DataFrame, ngram: str = "ngram") -> DataFrame:
     """Add ``prefix`` (first two words) and ``word`` (third) to corpus trigrams."""
-    parts = F.split(F.col(ngram), " ", -1)
-    return (df.withColumn("prefix", F.concat_ws(" ", F.get(parts, 0), F.get(parts, 1)))
-              .withColumn("word", F.get(parts, 2)))
+    return (df.withColumn("prefix", F.substring_index(F.col(ngram), " ", 2))
+              .withColumn("word", F.substring_index(F.col(ngram), " ", -1)))
 
 
 def trigram_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Order-3 counts with ``prefix`` and ``word`` split out: ``by..., prefix, word, cnt``.
 
-    Each trigram is generated as a (prefix, word) pair directly, so nothing is
-    concatenated only to be split again.
+    Counting is keyed on the trigram string; prefix and word are derived from
+    the distinct trigrams afterwards, and filters on them still move below the
+    aggregate.
     """
-    base = lines.select(*by, "tokens", "n_tokens", F.posexplode("tokens").alias("p0", "w1"))
-    p0, tok = F.col("p0"), F.col("tokens")
-    occ = (base.where(p0 + 3 <= F.col("n_tokens"))
-           .select(*by, F.concat_ws(" ", "w1", F.get(tok, p0 + 1)).alias("prefix"),
-                   F.get(tok, p0 + 2).alias("word")))
-    return occ.groupBy(*by, "prefix", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = count_ngrams(occurrences(lines, orders=(3,), keep=by), by)
+    return split_trigram(counts).select(*by, "prefix", "word", "cnt")
