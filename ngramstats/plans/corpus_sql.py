@@ -112,3 +112,12 @@ SELECT split_part(ngram, ' ', 3) AS word, cnt FROM counts
 WHERE n = 3 AND split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) = 'of the'
 ORDER BY cnt DESC, word ASC LIMIT 1
 """
+
+CORPUS_NEXT_WORD_SQL = CORPUS_CTES + """
+SELECT word, cnt FROM tri WHERE prefix = 'of the' ORDER BY cnt DESC, word ASC LIMIT 1
+"""
+
+HOURLY_TRIGRAM_COUNTS_SQL = CORPUS_CTES + """
+SELECT CAST(date_trunc('hour', timezone('UTC', written_at)) AS TIMESTAMP) AS window_start, ngram, count(*) AS cnt
+FROM occ WHERE n = 3 GROUP BY ALL
+"""

@@ -107,3 +107,15 @@ SELECT day, prefix_key, requests, requesters, rank FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, prefix_key ASC) AS INTEGER) AS rank
   FROM g) WHERE rank <= 10
 """
+
+PREFIX_REQUEST_RATE_SQL = r"""
+WITH r AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, CAST(timezone('UTC', requested_at) AS TIMESTAMP)) AS window_start,
+    translate(regexp_replace(regexp_replace(prefix, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[\x00-\x20]+', ' ', 'g'),
+              'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS prefix_key,
+    requested_by
+  FROM prefix_requests
+)
+SELECT window_start, prefix_key, count(*) AS requests, count(DISTINCT requested_by) AS requesters
+FROM r GROUP BY window_start, prefix_key
+"""
