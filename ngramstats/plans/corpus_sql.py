@@ -121,3 +121,41 @@ HOURLY_TRIGRAM_COUNTS_SQL = CORPUS_CTES + """
 SELECT CAST(date_trunc('hour', timezone('UTC', written_at)) AS TIMESTAMP) AS window_start, ngram, count(*) AS cnt
 FROM occ WHERE n = 3 GROUP BY ALL
 """
+
+UNIGRAMS_SQL = CORPUS_CTES + """
+SELECT line_id, line_idx, pos, ngram FROM occ WHERE n = 1
+"""
+
+BIGRAMS_SQL = CORPUS_CTES + """
+SELECT line_id, line_idx, pos, ngram FROM occ WHERE n = 2
+"""
+
+TRIGRAMS_SQL = CORPUS_CTES + """
+SELECT line_id, line_idx, pos, ngram FROM occ WHERE n = 3
+"""
+
+NGRAM_ORDERS_SQL = CORPUS_CTES + """
+SELECT ngram, CAST(len(string_split(ngram, ' ')) AS INTEGER) AS n FROM counts
+"""
+
+ATTACHED_TOTALS_SQL = CORPUS_CTES + """
+, totals AS (SELECT n, CAST(sum(cnt) AS BIGINT) AS total FROM counts GROUP BY n)
+SELECT n, ngram, cnt, total FROM counts JOIN totals USING (n)
+"""
+
+FORMATTED_FRACTIONS_SQL = CORPUS_CTES + """
+, totals AS (SELECT n, CAST(sum(cnt) AS BIGINT) AS total FROM counts GROUP BY n)
+SELECT ngram, cnt || '/' || total AS fraction FROM counts JOIN totals USING (n)
+"""
+
+SORTED_COUNTS_SQL = CORPUS_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY ngram) AS BIGINT) AS seq, ngram, cnt FROM counts
+"""
+
+PREFIX_TRIGRAMS_SQL = CORPUS_CTES + """
+SELECT prefix || ' ' || word AS ngram, cnt FROM tri WHERE prefix = 'of the'
+"""
+
+PREFIX_CONTINUATION_WORDS_SQL = CORPUS_CTES + """
+SELECT word, cnt FROM tri WHERE prefix = 'of the'
+"""

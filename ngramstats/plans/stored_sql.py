@@ -5,6 +5,8 @@ tab, strip U+0000..U+0020 from both sides, and read integers as an optional
 sign plus digits within signed 64 bits.
 """
 
+from ngramstats.plans.corpus_sql import CORPUS_CTES
+
 STORED_CTES = r"""
 WITH split AS (
   SELECT rec_id, run_id, dir_kind, part_file, line_no, value, instr(value, chr(9)) AS tab
@@ -263,3 +265,25 @@ SELECT run_id, coalesce(CASE
   ELSE true END, true) AS refused
 FROM model_runs
 """
+
+_STORED_AFTER_CORPUS = (STORED_CTES.replace("WITH split AS", "split AS", 1)
+                        .replace("), counts AS (", "), stored_counts AS (").replace("FROM counts", "FROM stored_counts")
+                        .replace("), tri AS (", "), stored_tri AS ("))
+
+UPSERTED_COUNTS_SQL = CORPUS_CTES + ", " + _STORED_AFTER_CORPUS + """
+, old AS (SELECT ngram, n, cnt FROM run_counts WHERE run_id = (SELECT run_id FROM default_run))
+, new AS (SELECT ngram, n, count(*) AS cnt FROM occ WHERE written_at >= TIMESTAMPTZ '2026-12-01 00:00:00+00'
+          GROUP BY ngram, n)
+SELECT coalesce(old.ngram, new.ngram) AS ngram, coalesce(old.n, new.n) AS n,
+       CAST(coalesce(old.cnt, 0) + coalesce(new.cnt, 0) AS BIGINT) AS cnt
+FROM old FULL OUTER JOIN new ON old.ngram = new.ngram
+"""
+
+HEAVY_TRIGRAMS_SQL = CORPUS_CTES + """
+SELECT ngram, CAST(cnt AS DOUBLE) AS cnt_est FROM counts
+WHERE n = 3 AND cnt >= 0.001 * (SELECT sum(cnt) FROM counts WHERE n = 3)
+"""
+
+DISTINCT_CONTINUATIONS_SQL = CORPUS_CTES + """
+SELECT prefix, CAST(count(*) AS DOUBLE) AS distinct_est FROM tri GROUP BY prefix
+"""
