@@ -159,3 +159,11 @@ SELECT prefix || ' ' || word AS ngram, cnt FROM tri WHERE prefix = 'of the'
 PREFIX_CONTINUATION_WORDS_SQL = CORPUS_CTES + """
 SELECT word, cnt FROM tri WHERE prefix = 'of the'
 """
+
+TEXT_LINES_SQL = CORPUS_CTES + """
+SELECT line FROM lines
+"""
+
+COUNT_TRIPLES_SQL = CORPUS_CTES + """
+SELECT ngram, n, cnt FROM counts
+"""

@@ -2,7 +2,8 @@
 
 Useful for inspecting one stage of the model: the n-grams of one order, the
 recomputed order of every counted n-gram, the join with the totals, the
-formatted fractions, the byte-ordered counts, and the next-word steps.
+formatted fractions, the byte-ordered counts, the next-word steps, and
+round trips through the text sink and readers.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ from ngramstats.operators.ngrams import (
     trigram_counts,
 )
 from ngramstats.operators.ranking import best_overall, with_sequence
+from ngramstats.plans.corpus import ingested_lines
+from ngramstats.session import scratch_path
+from ngramstats.sinks.text import write_sorted_kv_text, write_text
 from ngramstats.sources import tables
+from ngramstats.sources.text_files import scan_count_table, scan_text_lines
 
 DEFAULT_PREFIX = "of the"
 
@@ -89,3 +94,29 @@ def project_continuation(spark: SparkSession, data_dir: str, prefix: str = DEFAU
 def top_continuation(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The most frequent next word after ``prefix``: zero or one row ``word, cnt``."""
     return best_overall(project_continuation(spark, data_dir, prefix), "cnt", "word")
+
+
+def text_lines_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's physical lines written as plain text and scanned back: ``line``.
+
+    Exercises the text sink and the line reader on the whole corpus; every
+    line must come back once, unchanged.
+    """
+    path = scratch_path(spark, "text-lines")
+    write_text(ingested_lines(spark, data_dir).select(F.col("line").alias("value")), path)
+    return scan_text_lines(spark, path)
+
+
+def count_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus counts stored as ``ngram<TAB>cnt`` text and parsed back: ``ngram, n, cnt``.
+
+    The folder is written twice, the second time over the first, so the
+    result also shows that a rerun replaces earlier output instead of adding
+    to it.
+    """
+    path = scratch_path(spark, "count-text")
+    counts = count_ngrams(occurrences(_lines(spark, data_dir)))
+    inputs = [tables.table_path(data_dir, tables.CORPUS_LINES)]
+    write_sorted_kv_text(counts, "ngram", "cnt", path, inputs)
+    write_sorted_kv_text(counts, "ngram", "cnt", path, inputs)
+    return scan_count_table(spark, path)
