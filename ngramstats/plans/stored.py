@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ngramstats.functions.text import format_fraction, is_two_word_prefix, normalize_path, path_inside
 from ngramstats.operators.ranking import best_overall, best_per_group
+from ngramstats.session import reliable_checkpoint
 from ngramstats.sinks.text import kv_lines, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.stored import (
@@ -383,10 +384,11 @@ def store_replayed_answers(spark: SparkSession, data_dir: str, root: str = "") -
 
     ``root`` is prepended to the stored (normalized) result paths, so the
     jobs can be replayed under a sandbox folder. Refused jobs write nothing.
-    The answers are few (one row per job) and are written one folder each.
+    The answers (one row per job) are materialized once, then written one
+    folder each, so the counts are not rescanned per job.
     """
-    answers = replay_next_word_runs(spark, data_dir).join(
-        _next_word_jobs(spark, data_dir).select("run_id", "result_dir"), "run_id")
+    answers = reliable_checkpoint(replay_next_word_runs(spark, data_dir).join(
+        _next_word_jobs(spark, data_dir).select("run_id", "result_dir"), "run_id"))
     written = []
     for row in answers.select("run_id", "result_dir").collect():
         path = root.rstrip("/") + row["result_dir"]
