@@ -77,7 +77,7 @@ def totals_from_lines(lines: DataFrame, by: Sequence[str] = (), orders: Sequence
     sums = lines.groupBy(*by).agg(F.sum("n_tokens").cast("bigint").alias("s"),
                                   F.count(F.lit(1)).alias("k"))
     ns = F.explode(F.array(*[F.lit(n).cast("int") for n in sorted(set(orders))])).alias("n")
-    return (sums.select(*by, "s", "k", ns)
+    return (sums.where(F.col("k") > 0).select(*by, "s", "k", ns)
             .select(*by, "n", (F.col("s") - (F.col("n") - 1) * F.col("k")).alias("total")))
 
 
