@@ -9,6 +9,8 @@ with map-side partial aggregation and one shuffle on ``line_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,25 @@ from ngramstats.functions.text import squeezed_form as line_form_of, split_lines
 RECORD_COLUMNS = ("file_id", "line_no", "value", "written_at", "read_at")
 
 
-def kept_records(corpus_lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: the kept record's columns.
+def kept_records(corpus_lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """One row per ``line_id``: the kept record's ``columns`` (``value`` always).
 
-    Output: ``line_id, file_id, line_no, value, written_at, read_at``.
+    Output: ``line_id`` and the requested record columns in their table order.
+    Only the requested columns ride through the aggregate, so a job that needs
+    just the text does not shuffle or sort the other fields.
     """
+    wanted = [c for c in RECORD_COLUMNS if c != "value" and c in set(columns)]
     order_key = F.struct(
         F.bitwise_not(F.unix_micros("read_at")).alias("later_first"),
         F.col("value").isNull().alias("null_last"),
         F.col("value").alias("value"),
-        F.col("file_id"), F.col("line_no"), F.col("written_at"), F.col("read_at"),
+        *[F.col(c) for c in wanted],
     )
+    out = [c for c in RECORD_COLUMNS if c == "value" or c in wanted]
     return (corpus_lines
             .groupBy("line_id")
             .agg(F.min(order_key).alias("k"))
-            .select("line_id", *[F.col(f"k.{c}").alias(c) for c in RECORD_COLUMNS]))
+            .select("line_id", *[F.col(f"k.{c}").alias(c) for c in out]))
 
 
 def physical_lines(records: DataFrame, *keep: str) -> DataFrame:
@@ -65,7 +71,7 @@ def corpus_tokens(corpus_lines: DataFrame, *keep: str) -> DataFrame:
 
     Output: ``line_id, line_idx``, the ``keep`` columns, ``line, tokens, n_tokens``.
     """
-    return tokenized(physical_lines(kept_records(corpus_lines), *keep))
+    return tokenized(physical_lines(kept_records(corpus_lines, ("value", *keep)), *keep))
 
 
 def model_lines(corpus_lines: DataFrame, *keep: str) -> DataFrame:

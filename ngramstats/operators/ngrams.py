@@ -106,10 +106,12 @@ def with_fraction(df: DataFrame) -> DataFrame:
 def ngram_model(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts, per-order totals and fractions from kept, tokenized lines.
 
-    Output: ``by..., n, ngram, cnt, total, fraction``.
+    The totals are summed from the counts themselves: both read the same
+    shuffle of partial counts (Spark reuses the exchange), so the text is
+    tokenized once. Output: ``by..., n, ngram, cnt, total, fraction``.
     """
     counts = count_ngrams(occurrences(lines, keep=by), by)
-    totals = totals_from_lines(lines, by)
+    totals = totals_from_counts(counts, by)
     return with_fraction(attach_totals(counts, totals, by)).select(
         *by, "n", "ngram", "cnt", "total", "fraction")
 

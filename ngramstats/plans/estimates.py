@@ -93,7 +93,7 @@ def sampled_ngram_model(spark: SparkSession, data_dir: str, rate: float = 0.1, s
     u = (F.xxhash64(F.col("line_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
     sampled = cl.where(u < F.lit(rate))
-    lines = kept_lines(tokenized(physical_lines(kept_records(sampled))))
+    lines = kept_lines(tokenized(physical_lines(kept_records(sampled, ("value",)))))
     counts = count_ngrams(occurrences(lines))
     totals = F.broadcast(totals_from_lines(lines))
     model = with_fraction(counts.join(totals, "n"))
