@@ -17,6 +17,7 @@ from ngramstats.operators.lines import kept_records, kept_lines, model_lines, ph
 from ngramstats.operators.ngrams import (
     count_ngrams,
     occurrences,
+    totals_from_counts,
     totals_from_lines,
     trigram_counts,
     with_fraction,
@@ -95,7 +96,7 @@ def sampled_ngram_model(spark: SparkSession, data_dir: str, rate: float = 0.1, s
     sampled = cl.where(u < F.lit(rate))
     lines = kept_lines(tokenized(physical_lines(kept_records(sampled, ("value",)))))
     counts = count_ngrams(occurrences(lines))
-    totals = F.broadcast(totals_from_lines(lines))
+    totals = F.broadcast(totals_from_counts(counts))
     model = with_fraction(counts.join(totals, "n"))
     return model.select("n", "ngram", "cnt", (F.col("cnt") / rate).alias("cnt_est"),
                         (F.col("total") / rate).alias("total_est"),
