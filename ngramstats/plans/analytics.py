@@ -18,6 +18,7 @@ from ngramstats.operators.ngrams import (
     count_ngrams,
     ngram_model,
     occurrences,
+    totals_from_counts,
     totals_from_lines,
     trigram_counts,
     with_fraction,
@@ -162,9 +163,10 @@ def ngram_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model per corpus (unknown files form the null corpus).
 
-    Counts and line sums are first reduced per file, so only per-file
-    aggregates are joined to the registry and regrouped by corpus; a file that
-    holds much of the corpus is already combined before that shuffle.
+    Counts are first reduced per file, so only per-file aggregates are joined
+    to the registry and regrouped by corpus; a file that holds much of the
+    corpus is already combined before that shuffle. Totals are summed from the
+    per-corpus counts, so the text is tokenized once.
     Output: ``corpus, n, ngram, cnt, total, fraction``.
     """
     lines = _lines(spark, data_dir, "file_id")
@@ -172,9 +174,7 @@ def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     by_file = count_ngrams(occurrences(lines, keep=("file_id",)), by=["file_id"])
     counts = (by_file.join(files, "file_id", "left")
               .groupBy("corpus", "n", "ngram").agg(F.sum("cnt").alias("cnt")))
-    file_totals = totals_from_lines(lines, by=["file_id"])
-    totals = (file_totals.join(files, "file_id", "left")
-              .groupBy("corpus", "n").agg(F.sum("total").alias("total")))
+    totals = totals_from_counts(counts, by=["corpus"])
     t = totals.select(F.col("corpus").alias("t_corpus"), F.col("n").alias("t_n"), "total")
     cond = counts["corpus"].eqNullSafe(t["t_corpus"]) & (counts["n"] == t["t_n"])
     model = counts.join(t, cond).select("corpus", "n", "ngram", "cnt", "total")
@@ -239,13 +239,15 @@ def collocation_pmi(spark: SparkSession, data_dir: str, min_count: int = 5) -> D
     """Pointwise mutual information of adjacent word pairs seen at least
     ``min_count`` times: ``w1, w2, cnt, pmi``.
 
-    The order totals are scalar subqueries, computed once and inlined.
+    The two order totals (two rows) are computed in one small job from line
+    lengths and inlined as literals.
     """
     lines = _lines(spark, data_dir)
     counts = count_ngrams(occurrences(lines, orders=(1, 2)))
-    totals = totals_from_lines(lines, orders=(1, 2))
-    t1 = totals.where(F.col("n") == 1).select("total").scalar()
-    t2 = totals.where(F.col("n") == 2).select("total").scalar()
+    totals = {r["n"]: r["total"] for r in totals_from_lines(lines, orders=(1, 2)).collect()}
+    if not totals:
+        return counts.sparkSession.createDataFrame([], "w1 STRING, w2 STRING, cnt BIGINT, pmi DOUBLE")
+    t1, t2 = totals[1], totals[2]
     uni = counts.where(F.col("n") == 1).select(F.col("ngram").alias("w"), F.col("cnt").alias("c"))
     bi = (counts.where((F.col("n") == 2) & (F.col("cnt") >= min_count))
           .select(F.split("ngram", " ").alias("p"), "cnt")

@@ -18,7 +18,7 @@ from ngramstats.operators.ngrams import (
     attach_totals as join_totals,
     count_ngrams,
     occurrences,
-    totals_from_lines,
+    totals_from_counts,
     trigram_counts,
 )
 from ngramstats.operators.ranking import best_overall, with_sequence
@@ -64,7 +64,8 @@ def ngram_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts joined with their order's total: ``n, ngram, cnt, total``."""
     lines = _lines(spark, data_dir)
-    return join_totals(count_ngrams(occurrences(lines)), totals_from_lines(lines)) \
+    counts = count_ngrams(occurrences(lines))
+    return join_totals(counts, totals_from_counts(counts)) \
         .select("n", "ngram", "cnt", "total")
 
 
