@@ -6,9 +6,9 @@ all other documents the window is a repeat, and overlapping repeats merge into
 the longest possible intervals to remove.
 
 There are as many windows as words, so they travel packed: one row holds all
-hashes that a batch of texts has for a bucket. A window that a batch holds
+hashes that a group of texts has for a bucket. A window that a group holds
 several times is sent once, and the rest are decided on the spot. So a passage
-that stands in a third of all documents adds at most one hash a batch to its
+that stands in a third of all documents adds at most one hash a group to its
 bucket, and buckets stay of bounded size.
 """
 
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from ngramstats.llm.hashing import mix, text_blocks, windows
 
 #: A bucket gets the windows of about this many bytes of text.
-BUCKET_BYTES = 48 << 20
+BUCKET_BYTES = 16 << 20
+#: Windows are packed in groups of about this many.
+PACK_WINDOWS = 2 << 20
 
 _PACKED = "bucket int, docs binary, counts binary, hashes binary"
 
@@ -60,23 +62,30 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = np.uint64(size // BUCKET_BYTES + 1)
 
-    def pack(batches):
+    def grouped(batches):
+        """Document, hash and bucket of all windows, some blocks of text at a time."""
+        found, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = []
             for block in text_blocks(batch.column(1)):
                 within = block.word_docs()
                 starts = np.flatnonzero(within[window - 1:] == within[:len(within) - window + 1])
                 if len(starts):
                     a, b = (windows(block.word_hashes(i), window, i)[starts] for i in (0, 1))
                     found.append((ids[block.first + within[starts]], a, (((b >> np.uint64(32)) * buckets) >> np.uint64(32)).astype(np.int32)))
-            if not found:
-                continue
-            doc, hashed, bucket = (np.concatenate(x) for x in zip(*found, strict=True))
+                    size += len(starts)
+                if size >= PACK_WINDOWS:
+                    yield tuple(np.concatenate(x) for x in zip(*found, strict=True))
+                    found, size = [], 0
+        if found:
+            yield tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def pack(batches):
+        for doc, hashed, bucket in grouped(batches):
             ask, repeats = _first_seen(doc, hashed, bucket)
             ask = ask[np.lexsort((doc[ask], bucket[ask]))]
             yield _packed(bucket[ask], doc[ask], hashed[ask])
-            if len(repeats):  # decided here; a negative bucket, about one for each batch, lets them pass
+            if len(repeats):  # decided here; a negative bucket, about one for each group, lets them pass
                 repeats = repeats[np.argsort(doc[repeats], kind="stable")]
                 own = -1 - int(mix(hashed[:1])[0] >> np.uint64(33))
                 yield _packed(np.full(len(repeats), own, np.int32), doc[repeats], hashed[repeats])
