@@ -10,12 +10,13 @@ meet in at least one list. The size at which lists get cheaper than subsets is
 the boundary between the two.
 
 Lists can be long: thousands of copies of one text share all of theirs. So no
-list is expanded into pairs. Each list's smallest document is its hub, and all
-others are compared with the hub alone. Two documents that are similar to each
-other but not both to their hub must differ from the hub in the same shingles;
-they meet again in lists of those differences, which get hubs of their own,
-until no list holds two documents. Work stays linear in the lists' lengths and
-no link between components is lost.
+list is expanded into pairs. Each list's smallest document is its hub, and a
+document joins the groups of its lists' hubs. Within a group, documents are
+compared by small sketches of their sets, which tell a lower bound of the
+difference, and only a tree of likely links is kept, at most one for each
+document. Those are verified on the full sets. A second look at each group
+then brings up all likely links between documents that are not connected yet,
+so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -35,7 +36,11 @@ from ngramstats.session import reliable_checkpoint
 
 #: Lists for sets of sizes s to GROWTH * s are cut alike.
 GROWTH = 1.5
-#: A hub's members are compared in this many separate groups, so that a hub of very many is shared out.
+#: Bits of a set's sketch.
+SKETCH_BITS = 2048
+#: Larger groups are compared in pairs of blocks of about this many documents.
+BLOCK_ROWS = 16_384
+#: Links of one document are verified in this many separate groups, so that one with very many is shared out.
 HUB_GROUPS = 32
 
 
@@ -56,9 +61,15 @@ class Similarity:
     def largest_partner(self, n: int) -> int:
         return 100 * n // self.percent
 
-    def difference(self, n: int) -> int:
-        """Most elements in which a set of size n can differ from a similar one of any size."""
-        return (100 - self.percent) * n // self.percent
+    def sketch_limit(self, sizes: np.ndarray) -> np.ndarray:
+        """Most bits in which the sketches of similar sets differ, for the sum of their sizes.
+
+        It is the number of elements they differ in, or seven standard
+        deviations more than so many elements set, if that is less.
+        """
+        differ = sizes * (100 - self.percent) // (100 + self.percent)
+        likely = SKETCH_BITS / 2 * -np.expm1(-2 * differ / SKETCH_BITS)
+        return np.minimum(differ, likely + 7 * np.sqrt(SKETCH_BITS / 4 * -np.expm1(-4 * differ / SKETCH_BITS)))
 
     def size_pairs(self, n: int) -> list[tuple[int, int]]:
         least = -(-self.percent * n // 100)
@@ -131,13 +142,6 @@ def list_keys(shingles: np.ndarray, similar: Similarity) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType = pa.int64()) -> pa.Array:
-    offsets = np.zeros(len(values) + 1, dtype=np.int32)
-    np.cumsum([len(v) for v in values], out=offsets[1:])
-    flat = np.concatenate(values) if values else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
-
-
 def set_sizes(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and ``n_shingles``, the size of each document's shingle set."""
     def sizes(batches):
@@ -165,27 +169,85 @@ def _keyed(documents: DataFrame, words: int, similar: Similarity) -> DataFrame:
     return documents.mapInArrow(keys, "key long, doc long")
 
 
-def _hub_pairs(lists: DataFrame) -> DataFrame:
-    """Each list's smallest document with each other one of the list.
+def _hub_groups(lists: DataFrame) -> DataFrame:
+    """``hub`` and ``doc``: every document with the smallest ones of its lists, which are in their own groups too."""
+    hubs = lists.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).filter("hub < last").select("key", "hub")
+    return lists.join(hubs, "key").select("hub", "doc").distinct()
+
+
+def _sketched(documents: DataFrame, words: int) -> DataFrame:
+    """``doc``, the ``size`` of its set, all ``shingles`` packed, and a ``sketch``: each bit is the parity of the elements that fall on it."""
+    def sketch(batches):
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(1), words))
+            bits = [np.packbits(np.bincount((mix(s) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 > 0).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(bits, pa.binary())],
+                ["doc", "size", "shingles", "sketch"])
+
+    return documents.mapInArrow(sketch, "doc long, size long, shingles binary, sketch binary")
+
+
+def _likely_links(groups: DataFrame, sketches: DataFrame, similar: Similarity, components: DataFrame | None = None) -> DataFrame:
+    """``hub`` and ``doc`` of likely links within groups.
 
-    ``lists`` may say of each entry whether it is ``settled``, already known
-    to be linked with the same document as all other settled ones of its list.
+    Without ``components`` only enough links to connect what is likely to be
+    connected; else all that lie between different components.
     """
-    ends = [F.min("doc").alias("hub"), F.max("doc").alias("last")]
-    open_lists = F.col("hub") < F.col("last")
-    if "settled" in lists.columns:
-        ends.append(F.min("settled").alias("all_settled"))
-        open_lists &= ~F.col("all_settled")
-    hubs = lists.groupBy("key").agg(*ends).filter(open_lists).select("key", "hub")
-    return lists.join(hubs, "key").filter("doc > hub").select("hub", "doc").distinct()
+    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    rows = groups.join(sketches.select("doc", "size", "sketch"), "doc")
+    if components is None:
+        rows = rows.withColumn("component", F.lit(0).cast("long"))
+    else:
+        rows = rows.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component_id", "doc"))
+    rows = rows.join(blocks, "hub").select("hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "doc", "size", "component", "sketch")
+    rows = rows.select("hub", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc", "size", "component", "sketch")
+    spanning = components is None
+
+    def links(docs, sizes, components, sketches):
+        label, found = np.arange(len(docs)) if spanning else components, []
+        for i in range(len(docs) - 1):
+            j = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+            if len(j):
+                apart = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+                j = j[apart <= similar.sketch_limit(sizes[j] + sizes[i])]
+            if spanning and len(j):
+                joined, first = np.unique(label[j], return_index=True)
+                j = j[first]
+                label[np.isin(label, joined)] = label[i]
+            found.append(np.stack([np.full(len(j), docs[i]), docs[j]]))
+        return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+
+    def by_group(batches):
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            keys = np.stack([rest.column(i).to_numpy() for i in range(3)])
+            edges = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]) if rest.num_rows else np.zeros(1, np.int64)
+            if len(edges) > 1:
+                yield from found_in(rest.slice(0, edges[-1]), edges)
+                rest = rest.slice(edges[-1])
+        if rest is not None and rest.num_rows:
+            yield from found_in(rest, np.array([0, rest.num_rows]))
+
+    def found_in(table, edges):
+        docs, sizes, components = (table.column(i).to_numpy() for i in (3, 4, 5))
+        sketches = np.frombuffer(b"".join(table.column(6).to_pylist()), np.uint64).reshape(len(docs), -1)
+        found = np.concatenate([links(docs[a:b], sizes[a:b], components[a:b], sketches[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["hub", "doc"])
 
+    return (rows.repartition("hub", "a", "b").sortWithinPartitions("hub", "a", "b", "doc").mapInArrow(by_group, "hub long, doc long").distinct())
 
-def _compare(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """Compare each document with its hub: ``hub``, ``doc``, ``linked`` and the lists of their differences.
 
-    The hub's set comes first in each sorted group, then its members' sets
+def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """The pairs of ``hub`` and ``doc`` that are similar.
+
+    The hub's set comes first in each sorted group, then the others' sets
     stream past it one at a time.
     """
+    sets = sets.select("doc", "shingles")
     group = F.pmod(F.xxhash64("doc"), F.lit(HUB_GROUPS)).cast("int").alias("part")
     pairs = pairs.select("hub", "doc", group)
     members = pairs.join(sets, "doc").select("hub", "part", "doc", "shingles")
@@ -194,32 +256,22 @@ def _compare(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFram
     percent = similar.percent
 
     def compare(batches):
-        hub, own = None, None
+        own = None
         for batch in batches:
-            out = {"hub": [], "doc": [], "linked": []}
-            keys = []
-            for h, doc, raw in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
+            found = []
+            for row, (doc, raw) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3), strict=True)):
                 shingles = np.frombuffer(raw.as_buffer(), dtype=np.uint64)
                 if doc is None:
-                    hub, own = h, shingles.copy()
+                    own = shingles.copy()
                     continue
-                if h != hub:
-                    raise RuntimeError("a hub's shingles are missing")
-                at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
-                common = own[at] == shingles
-                both = int(common.sum())
-                added, gone = shingles[~common], np.delete(own, at[common])
-                out["hub"].append(h)
-                out["doc"].append(doc)
-                out["linked"].append(100 * both >= percent * (len(own) + len(shingles) - both))
-                lists = np.concatenate([added, gone])[:similar.difference(len(shingles)) + 1]
-                keys.append(mix(lists ^ mix(np.array([h], dtype=np.int64).view(np.uint64))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out["hub"], pa.int64()), pa.array(out["doc"], pa.int64()), pa.array(out["linked"], pa.bool_()), _lists(keys)],
-                ["hub", "doc", "linked", "keys"])
+                both = int((own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles).sum())
+                if 100 * both >= percent * (len(own) + len(shingles) - both):
+                    found.append(row)
+            found = pa.array(found, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(found), batch.column(2).take(found)], ["hub", "doc"])
 
     return (members.union(hubs).repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("doc").asc_nulls_first())
-            .mapInArrow(compare, "hub long, doc long, linked boolean, keys array<long>"))
+            .mapInArrow(compare, "hub long, doc long"))
 
 
 def similar_links(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -230,25 +282,12 @@ def similar_links(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     """
     similar = Similarity(percent)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-    pairs = reliable_checkpoint(_hub_pairs(_keyed(texts, words, similar)))
-
-    def raw_sets(batches):
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc", "shingles"])
-
-    met = pairs.select(F.col("hub").alias("doc_id")).union(pairs.select("doc")).distinct()
-    sets = reliable_checkpoint(texts.join(met, "doc_id", "left_semi").mapInArrow(raw_sets, "doc long, shingles binary"))
-    links = []
-    while not pairs.isEmpty():
-        compared = reliable_checkpoint(_compare(pairs, sets, similar))
-        links.append(compared.filter("linked").select("hub", "doc"))
-        pairs = reliable_checkpoint(_hub_pairs(
-            compared.select(F.explode("keys").alias("key"), "doc", F.col("linked").alias("settled"))))
-    found = pairs if not links else links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found
+    groups = reliable_checkpoint(_hub_groups(_keyed(texts, words, similar)))
+    met = groups.select(F.col("doc").alias("doc_id")).distinct()
+    sets = reliable_checkpoint(_sketched(texts.join(met, "doc_id", "left_semi"), words))
+    links = reliable_checkpoint(_verified(_likely_links(groups, sets, similar), sets, similar))
+    more = _likely_links(groups, sets, similar, connected_components(links))
+    return links.union(reliable_checkpoint(_verified(more, sets, similar)))
 
 
 def similar_groups(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
