@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import comb, exp
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,7 @@ class Similarity:
     def slices(self, top: int) -> tuple[int, int]:
         """For sets of up to ``top`` elements: the slices of the hash range, and how many may be empty in both."""
         differ = 2 * top * (100 - self.percent) // (100 + self.percent)
-        spare = 2 + differ // 16
+        spare = 2 + int(2 * differ * exp(-top / GROWTH / (differ + 1)))  # seldom are more of them empty
         return differ + 1 + spare, spare
 
     def _boundary(self) -> int:
@@ -171,7 +171,7 @@ def _keyed(documents: DataFrame, words: int, similar: Similarity) -> DataFrame:
 
 def _hub_groups(lists: DataFrame) -> DataFrame:
     """``hub`` and ``doc``: every document with the smallest ones of its lists, which are in their own groups too."""
-    hubs = lists.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).filter("hub < last").select("key", "hub")
+    hubs = lists.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).filter("n > 1").select("key", "hub")
     return lists.join(hubs, "key").select("hub", "doc").distinct()
 
 
