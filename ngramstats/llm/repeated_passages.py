@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ngramstats.llm.hashing import mix, text_blocks, windows
 
 #: A bucket gets the windows of about this many bytes of text.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 48 << 20
 #: Windows are packed in groups of about this many.
 PACK_WINDOWS = 2 << 20
 
@@ -46,6 +46,16 @@ def _packed(bucket: np.ndarray, doc: np.ndarray, hashed: np.ndarray) -> pa.Recor
         [pa.array(bucket[rows], pa.int32()), *(pa.array(x, pa.binary()) for x in out)], ["bucket", "docs", "counts", "hashes"])
 
 
+def _flat(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values packed in a binary column."""
+    parts = []
+    for chunk in column.chunks:
+        _, at, data = chunk.buffers()
+        at = np.frombuffer(at, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+        parts.append(np.frombuffer(data, np.uint8)[at[0]:at[-1]].view(kind) if at[-1] > at[0] else np.zeros(0, kind))
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
 def _first_seen(doc: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of equal hashes: the places of one entry of the smallest document, and of one entry for each other document."""
     order = np.lexsort((doc, *hashes))
@@ -91,13 +101,17 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
                 yield _packed(np.full(len(repeats), own, np.int32), doc[repeats], hashed[repeats])
 
     def owners(table):
-        docs, counts, hashes = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-                                for c, t in (("docs", np.int64), ("counts", np.int32), ("hashes", np.uint64)))
-        doc = np.repeat(docs, counts)
+        docs, counts, hashes = (_flat(table.column(c), t) for c, t in (("docs", np.int64), ("counts", np.int32), ("hashes", np.uint64)))
+        run = np.repeat(np.arange(len(docs), dtype=np.int32), counts)
         if table.column("bucket")[0].as_py() >= 0:
-            _, repeats = _first_seen(doc, hashes)
-            repeats = repeats[np.argsort(doc[repeats], kind="stable")]
-            doc, hashes = doc[repeats], hashes[repeats]
+            found = []
+            for part in range(16):  # equal hashes lie in one part, and sorting parts takes less memory
+                own = np.flatnonzero(hashes >> np.uint64(60) == part)
+                found.append(own[_first_seen(docs[run[own]], hashes[own])[1]])
+            found = np.concatenate(found)
+            run, hashes = run[found], hashes[found]
+        order = np.argsort(docs[run], kind="stable")
+        doc, hashes = docs[run[order]], hashes[order]
         runs = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][:len(doc)])
         ends = np.r_[runs[1:], len(doc)][:len(runs)]
         return pa.table({"doc_id": pa.array(doc[runs], pa.int64()),
