@@ -15,11 +15,11 @@ LINE_BREAK = r"\r\n|\r|\n"
 # Code points that are not ASCII letters or digits separate words.
 NON_ALNUM = "[^a-zA-Z0-9]"
 # Characters stripped from the ends of stored fields: U+0000 to U+0020.
-CONTROL_OR_SPACE_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_OR_SPACE_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # An optional sign followed by decimal digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A well-formed prefix: two runs of lower-case ASCII letters or digits joined by one space.
-TWO_WORD_PREFIX = r"^[a-z0-9]+ [a-z0-9]+$"
+TWO_WORD_PREFIX = r"^[a-z0-9]+ [a-z0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

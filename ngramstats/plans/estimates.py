@@ -51,7 +51,7 @@ def approx_heavy_trigrams(spark: SparkSession, data_dir: str, phi: float = 0.001
     lines = _lines(spark, data_dir)
     total = totals_from_lines(lines, orders=(3,)).select("total").scalar()
     counts = count_ngrams(occurrences(lines, orders=(3,)))
-    return (counts.where(F.col("cnt") >= F.lit(phi) * total)
+    return (counts.where(F.col("cnt") >= F.lit(phi * (1 - 1e-12)) * total)
             .select("ngram", F.col("cnt").cast("double").alias("cnt_est")))
 
 

@@ -170,7 +170,7 @@ def stored_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     runs = (lines.where(F.col("dir_kind").isin(COUNT, TOTALS)).select("run_id").distinct()
             .select("run_id", F.explode(F.array(*[F.lit(k).cast("int") for k in (1, 2, 3)])).alias("n")))
-    stored = (run_order_totals(lines).select("run_id", F.col("n").cast("int").alias("n"),
+    stored = (run_order_totals(lines).select("run_id", F.col("n").try_cast("int").alias("n"),
                                              F.col("total").alias("stored_total"))
               .where(F.col("n").isNotNull()))
     counted = (stored_counts(lines).groupBy("run_id", "n")
@@ -223,7 +223,7 @@ def usable_totals(lines: DataFrame) -> DataFrame:
     return (t.groupBy("run_id", "n")
             .agg(F.count_distinct("total").alias("k"), F.min("total").alias("total"))
             .where(F.col("k") == 1)
-            .select("run_id", F.col("n").cast("int").alias("n"), "total"))
+            .select("run_id", F.col("n").try_cast("int").alias("n"), "total"))
 
 
 def model_from_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:

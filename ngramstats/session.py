@@ -70,28 +70,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    A large input already has many splits and is returned untouched; a small
-    single-split file is dealt out round-robin so tokenizing runs in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file checks."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-__all__ = ["build_session", "checkpoint_dir", "scratch_path", "reliable_checkpoint",
-           "spread", "local_path", "os"]
