@@ -79,33 +79,49 @@ class Model:
         return self.start + np.add.reduceat(self.weights[words].sum(axis=1), first) if len(first) else np.zeros(0)
 
 
-def fit(texts: Iterator[pa.Array], labels: np.ndarray, rounds: int = 100, rate: float = 0.2, decay: float = 1e-3) -> Model:
-    """Fit the word weights to document labels by gradient descent on the noisy-or's log loss."""
-    words, firsts, docs, n_words, n_docs = [], [], [], 0, 0
+def _featured(texts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of texts: its sentences' documents, and the sentence and feature of every word and stem."""
+    before = 0
     for column in texts:
         for block in text_blocks(column, lower=True, letters=True):
-            first, found = _sentences(block)
-            words.append(found)
-            firsts.append(first + n_words)
-            docs.append(block.word_docs()[first] + n_docs)
-            n_words, n_docs = n_words + len(found), n_docs + len(block)
-    weights, start = np.zeros(1 << WEIGHT_BITS), START
-    if not n_words or not 0 < labels.sum() < len(labels):
+            first, words = _sentences(block)
+            sentence = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.r_[first, len(words)]) * words.shape[1])
+            yield block.word_docs()[first] + before, sentence, words.ravel()
+            before += len(block)
+
+
+def fit(texts: list[pa.Array], labels: np.ndarray, rounds: int = 100, rate: float = 0.2, decay: float = 1e-3) -> Model:
+    """Fit the word weights to document labels by gradient descent on the noisy-or's log loss.
+
+    The texts are gone through twice, first to choose the features and then to
+    keep those alone, so memory holds no more than a block's other words.
+    """
+    weights, start, positive, n_docs = np.zeros(1 << WEIGHT_BITS), START, labels > 0, len(labels)
+    if not 0 < positive.sum() < n_docs:
         return Model(start, weights)
-    word, first, doc = (np.concatenate(x) for x in (words, firsts, docs))
-    sentence = np.repeat(np.arange(len(first)), np.diff(np.r_[first, n_words]) * word.shape[1])
-    word, positive = word.ravel(), labels > 0
-    in_docs = np.unique(word.astype(np.int64) * n_docs + doc[sentence])
-    of_toxic = positive[in_docs % n_docs]
-    toxic, other = (np.bincount(in_docs[x] // n_docs, minlength=len(weights)) for x in (of_toxic, ~of_toxic))
+    toxic, other = np.zeros(len(weights), np.int64), np.zeros(len(weights), np.int64)
+    for doc, sentence, word in _featured(texts):
+        in_docs = np.unique(word.astype(np.int64) * n_docs + doc[sentence])
+        of_toxic = positive[in_docs % n_docs]
+        toxic += np.bincount(in_docs[of_toxic] // n_docs, minlength=len(weights))
+        other += np.bincount(in_docs[~of_toxic] // n_docs, minlength=len(weights))
     known = _evidence(toxic, other, positive.sum(), (~positive).sum()) >= LEAST_EVIDENCE
-    sentence, word = sentence[known[word]], word[known[word]]
+    docs, sentences, words, before = [], [], [], 0
+    for doc, sentence, word in _featured(texts):
+        chosen = known[word]
+        docs.append(doc)
+        sentences.append(sentence[chosen].astype(np.int64) + before)
+        words.append(word[chosen])
+        before += len(doc)
+    if not before:
+        return Model(start, weights)
+    doc, sentence, word = (np.concatenate(x) for x in (docs, sentences, words))
     used, word = np.unique(word, return_inverse=True)
     w = np.zeros(len(used) + 1)
     w[-1] = start
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, rounds + 1):
-        odds = w[-1] + np.bincount(sentence, w[word], len(first))
+        odds = w[-1] + np.bincount(sentence, w[word], len(doc))
         total = np.maximum(np.bincount(doc, _softplus(odds), n_docs), 1e-12)  # minus the log of "no sentence is toxic"
         slope = np.where(positive, -1 / np.expm1(np.minimum(total, 500)), 1.0) / n_docs
         by_sentence = slope[doc] * _probability(odds)
@@ -131,7 +147,7 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 3000) -
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     rows = rows.take(pa.array(order))
-    return fit(iter(rows["text"].chunks), rows["toxic"].to_numpy())
+    return fit(rows["text"].chunks, rows["toxic"].to_numpy())
 
 
 def score(documents: DataFrame, model: Model, offending: float = 0.5) -> DataFrame:
