@@ -9,7 +9,7 @@ range is cut into more slices than two similar sets can differ in, so such sets
 meet in at least one list. The size at which lists get cheaper than subsets is
 the boundary between the two.
 
-Lists can be long: thousands of copies of one text share all of theirs. So no
+Lists can be long: thousands of near copies of one text share most of theirs. So no
 list is expanded into pairs. Each list's smallest document is its hub, and a
 document joins the groups of its lists' hubs. Within a group, documents are
 compared by small sketches of their sets, which tell a lower bound of the
@@ -32,12 +32,17 @@ from pyspark.sql import functions as F
 
 from ngramstats.llm.components import connected_components
 from ngramstats.llm.hashing import mix, text_blocks, windows
+from ngramstats.llm.packing import PACKED, flat, packed
 from ngramstats.session import reliable_checkpoint
 
 #: Lists for sets of sizes s to GROWTH * s are cut alike.
 GROWTH = 1.5
 #: Bits of a set's sketch.
 SKETCH_BITS = 2048
+#: A bucket gets the lists of about this many bytes of text.
+BUCKET_BYTES = 8 << 20
+#: List entries are packed in groups of about this many.
+PACK_KEYS = 1 << 20
 #: Larger groups are compared in pairs of blocks of about this many documents.
 BLOCK_ROWS = 16_384
 #: Links of one document are verified in this many separate groups, so that one with very many is shared out.
@@ -153,26 +158,67 @@ def set_sizes(documents: DataFrame, words: int) -> DataFrame:
         sizes, "doc_id long, n_shingles long")
 
 
-def _keyed(documents: DataFrame, words: int, similar: Similarity) -> DataFrame:
-    """``key`` and ``doc`` for every list that a document stands in."""
-    def keys(batches):
-        for batch in batches:
-            docs, found = batch.column(0).to_numpy(zero_copy_only=False), []
-            for s in shingle_sets(batch.column(1), words):
-                found.append(list_keys(s, similar))
-                if len(found) == 512 or len(found) == len(docs):
-                    n = len(found)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(docs[:n], [len(f) for f in found]))], ["key", "doc"])
-                    docs, found = docs[n:], []
-
-    return documents.mapInArrow(keys, "key long, doc long")
+def _hub_groups(documents: DataFrame, words: int, similar: Similarity) -> DataFrame:
+    """``hub`` and ``doc``: every document with the smallest ones of its lists, which are in their own groups too.
 
+    Where ``same`` is true, the two have equal sets. Such copies are told
+    apart before the shuffle, and only one of them goes to the lists.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = np.uint64(size // BUCKET_BYTES + 1)
+
+    def pack(batches):
+        seen, docs, keys, copies, held = {}, [], [], [], 0
+
+        def rows():
+            key, doc = np.concatenate(keys), np.repeat(np.array(docs, np.int64), [len(k) for k in keys])
+            bucket = (((key >> np.uint64(32)) * buckets) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            yield packed(bucket[order], doc[order], key[order])
+            if copies:  # a negative bucket, about one for each pack, lets them pass
+                pairs = np.array(copies, np.int64)
+                pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+                own = -1 - int(key[0] >> np.uint64(33))
+                yield packed(np.full(len(pairs), own, np.int32), pairs[:, 0], pairs[:, 1].astype(np.uint64))
 
-def _hub_groups(lists: DataFrame) -> DataFrame:
-    """``hub`` and ``doc``: every document with the smallest ones of its lists, which are in their own groups too."""
-    hubs = lists.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).filter("n > 1").select("key", "hub")
-    return lists.join(hubs, "key").select("hub", "doc").distinct()
+        for batch in batches:
+            for doc, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
+                if not len(s):
+                    continue
+                content = len(s), int(mix(s).sum()), int(mix(s ^ np.uint64(0x5555555555555555)).sum())
+                first = seen.setdefault(content, doc)
+                if first != doc:
+                    copies.append((first, doc))
+                    continue
+                docs.append(doc)
+                keys.append(list_keys(s, similar))
+                held += len(keys[-1])
+                if held >= PACK_KEYS:
+                    yield from rows()
+                    seen, docs, keys, copies, held = {}, [], [], [], 0
+        if docs:
+            yield from rows()
+
+    def meet(table):
+        docs, counts, keys = (flat(table.column(c), t) for c, t in (("docs", np.int64), ("counts", np.int32), ("hashes", np.uint64)))
+        doc, same = np.repeat(docs, counts), table.column("bucket")[0].as_py() < 0
+        if same:
+            hub, doc = doc, keys.astype(np.int64)
+        else:
+            order = np.lexsort((doc, keys))
+            doc, keys = doc[order], keys[order]
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            length = np.diff(np.r_[first, len(keys)])
+            shared = np.repeat(length > 1, length)
+            hub, doc = np.repeat(doc[first], length)[shared], doc[shared]
+            order = np.lexsort((doc, hub))
+            hub, doc = hub[order], doc[order]
+            new = np.r_[True, (hub[1:] != hub[:-1]) | (doc[1:] != doc[:-1])][:len(hub)]
+            hub, doc = hub[new], doc[new]
+        return pa.table({"hub": hub, "doc": doc, "same": pa.array(np.full(len(hub), same))})
+
+    return (documents.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(meet, "hub long, doc long, same boolean")
+            .distinct())
 
 
 def _sketched(documents: DataFrame, words: int) -> DataFrame:
@@ -282,12 +328,13 @@ def similar_links(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     """
     similar = Similarity(percent)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-    groups = reliable_checkpoint(_hub_groups(_keyed(texts, words, similar)))
-    met = groups.select(F.col("doc").alias("doc_id")).distinct()
-    sets = reliable_checkpoint(_sketched(texts.join(met, "doc_id", "left_semi"), words))
+    met = reliable_checkpoint(_hub_groups(texts, words, similar))
+    copies, groups = met.filter("same").select("hub", "doc"), met.filter("not same").select("hub", "doc")
+    members = groups.select(F.col("doc").alias("doc_id")).distinct()
+    sets = reliable_checkpoint(_sketched(texts.join(members, "doc_id", "left_semi"), words))
     links = reliable_checkpoint(_verified(_likely_links(groups, sets, similar), sets, similar))
     more = _likely_links(groups, sets, similar, connected_components(links))
-    return links.union(reliable_checkpoint(_verified(more, sets, similar)))
+    return copies.union(links).union(reliable_checkpoint(_verified(more, sets, similar)))
 
 
 def similar_groups(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:

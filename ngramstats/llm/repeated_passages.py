@@ -20,42 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ngramstats.llm.hashing import mix, text_blocks, windows
+from ngramstats.llm.packing import PACKED, flat, packed
 
 #: A bucket gets the windows of about this many bytes of text.
 BUCKET_BYTES = 48 << 20
 #: Windows are packed in groups of about this many.
 PACK_WINDOWS = 2 << 20
 
-_PACKED = "bucket int, docs binary, counts binary, hashes binary"
-
-
-def _packed(bucket: np.ndarray, doc: np.ndarray, hashed: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket; the input is sorted by bucket, then document."""
-    rows = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
-    runs = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (doc[1:] != doc[:-1])][:len(bucket)])
-    counts = np.diff(np.r_[runs, len(doc)]).astype(np.int32)
-    run_ends = np.searchsorted(runs, np.r_[rows[1:], len(doc)][:len(rows)]).tolist()
-    ends = np.r_[rows[1:], len(doc)][:len(rows)].tolist()
-    docs, out, a, b = doc[runs], ([], [], []), 0, 0
-    for run_end, end in zip(run_ends, ends, strict=True):
-        out[0].append(docs[a:run_end].tobytes())
-        out[1].append(counts[a:run_end].tobytes())
-        out[2].append(hashed[b:end].tobytes())
-        a, b = run_end, end
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[rows], pa.int32()), *(pa.array(x, pa.binary()) for x in out)], ["bucket", "docs", "counts", "hashes"])
-
-
-def _flat(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All values packed in a binary column."""
-    parts = []
-    for chunk in column.chunks:
-        _, at, data = chunk.buffers()
-        at = np.frombuffer(at, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
-        parts.append(np.frombuffer(data, np.uint8)[at[0]:at[-1]].view(kind) if at[-1] > at[0] else np.zeros(0, kind))
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
-
-
 def _first_seen(doc: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of equal hashes: the places of one entry of the smallest document, and of one entry for each other document."""
     order = np.lexsort((doc, *hashes))
@@ -94,14 +65,14 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
         for doc, hashed, bucket in grouped(batches):
             ask, repeats = _first_seen(doc, hashed, bucket)
             ask = ask[np.lexsort((doc[ask], bucket[ask]))]
-            yield _packed(bucket[ask], doc[ask], hashed[ask])
+            yield packed(bucket[ask], doc[ask], hashed[ask])
             if len(repeats):  # decided here; a negative bucket, about one for each group, lets them pass
                 repeats = repeats[np.argsort(doc[repeats], kind="stable")]
                 own = -1 - int(mix(hashed[:1])[0] >> np.uint64(33))
-                yield _packed(np.full(len(repeats), own, np.int32), doc[repeats], hashed[repeats])
+                yield packed(np.full(len(repeats), own, np.int32), doc[repeats], hashed[repeats])
 
     def owners(table):
-        docs, counts, hashes = (_flat(table.column(c), t) for c, t in (("docs", np.int64), ("counts", np.int32), ("hashes", np.uint64)))
+        docs, counts, hashes = (flat(table.column(c), t) for c, t in (("docs", np.int64), ("counts", np.int32), ("hashes", np.uint64)))
         run = np.repeat(np.arange(len(docs), dtype=np.int32), counts)
         if table.column("bucket")[0].as_py() >= 0:
             found = []
@@ -118,7 +89,7 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
                          "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(runs, ends, strict=True)], pa.binary())})
 
     return (documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(owners, "doc_id long, hashes binary"))
+            .mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(owners, "doc_id long, hashes binary"))
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
