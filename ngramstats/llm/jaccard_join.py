@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ngramstats.llm.components import connected_components
 from ngramstats.llm.hashing import mix, text_blocks, windows
 from ngramstats.llm.packing import PACKED, flat, packed
-from ngramstats.session import reliable_checkpoint
+from ngramstats.session import reliable_checkpoint, scratch_path
 
 #: Lists for sets of sizes s to GROWTH * s are cut alike.
 GROWTH = 1.5
@@ -122,6 +122,18 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield windows(hashes[a:b], b - a) + np.uint64(b - a) if b > a else hashes[:0]
 
 
+def pack_shingles(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, still in order; enough to tell apart what two texts hold."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack_shingles(packed_shingles: pa.Buffer) -> np.ndarray:
+    raw = np.frombuffer(packed_shingles, np.uint8).reshape(-1, 6)
+    whole = np.zeros((len(raw), 8), np.uint8)
+    whole[:, :6] = raw
+    return whole.view("<u8").ravel()
+
+
 def list_keys(shingles: np.ndarray, similar: Similarity) -> np.ndarray:
     """Keys such that any two similar sets have one in common."""
     n = len(shingles)
@@ -221,6 +233,18 @@ def _hub_groups(documents: DataFrame, words: int, similar: Similarity) -> DataFr
             .distinct())
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    """``links``, written and read again.
+
+    Unlike a checkpoint, the files tell Spark their size while it plans, so it
+    sends small link tables to the large ones that they are joined with and
+    shuffles both only where the links are many.
+    """
+    path = scratch_path(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
+
+
 def _sketched(documents: DataFrame, words: int) -> DataFrame:
     """``doc``, the ``size`` of its set, all ``shingles`` packed, and a ``sketch``: each bit is the parity of the elements that fall on it."""
     def sketch(batches):
@@ -228,7 +252,7 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
             sets = list(shingle_sets(batch.column(1), words))
             bits = [np.packbits(np.bincount((mix(s) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 > 0).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(bits, pa.binary())],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([pack_shingles(s) for s in sets], pa.binary()), pa.array(bits, pa.binary())],
                 ["doc", "size", "shingles", "sketch"])
 
     return documents.mapInArrow(sketch, "doc long, size long, shingles binary, sketch binary")
@@ -295,7 +319,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
     """
     sets = sets.select("doc", "shingles")
     group = F.pmod(F.xxhash64("doc"), F.lit(HUB_GROUPS)).cast("int").alias("part")
-    pairs = pairs.select("hub", "doc", group)
+    pairs = _stored(pairs).select("hub", "doc", group)
     members = pairs.join(sets, "doc").select("hub", "part", "doc", "shingles")
     hubs = pairs.select("hub", "part").distinct().join(sets.withColumnRenamed("doc", "hub"), "hub").select(
         "hub", "part", F.lit(None).cast("long").alias("doc"), "shingles")
@@ -306,9 +330,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
         for batch in batches:
             found = []
             for row, (doc, raw) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3), strict=True)):
-                shingles = np.frombuffer(raw.as_buffer(), dtype=np.uint64)
+                shingles = unpack_shingles(raw.as_buffer())
                 if doc is None:
-                    own = shingles.copy()
+                    own = shingles
                     continue
                 both = int((own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles).sum())
                 if 100 * both >= percent * (len(own) + len(shingles) - both):
@@ -328,7 +352,7 @@ def similar_links(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     """
     similar = Similarity(percent)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-    met = reliable_checkpoint(_hub_groups(texts, words, similar))
+    met = _stored(_hub_groups(texts, words, similar))
     copies, groups = met.filter("same").select("hub", "doc"), met.filter("not same").select("hub", "doc")
     members = groups.select(F.col("doc").alias("doc_id")).distinct()
     sets = reliable_checkpoint(_sketched(texts.join(members, "doc_id", "left_semi"), words))
