@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ngramstats.functions.times import utc_day, utc_instant
 from ngramstats.operators.lines import model_lines
 from ngramstats.operators.ngrams import (
     count_ngrams,
@@ -38,14 +39,6 @@ def _file_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.corpus_files(spark, data_dir).select("file_id", "corpus")
 
 
-def _ts(value: dt.datetime | str) -> F.Column:
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=UTC)
-    return F.lit(value.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-
-
 # ---------------------------------------------------------------- next word
 
 def next_word_all_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +130,7 @@ def next_word_holdout_accuracy(spark: SparkSession, data_dir: str,
 
     Output (one row): ``test_trigrams, covered, correct, accuracy``.
     """
-    lines = _lines(spark, data_dir, "written_at").withColumn("train", F.col("written_at") < _ts(cutoff))
+    lines = _lines(spark, data_dir, "written_at").withColumn("train", F.col("written_at") < utc_instant(cutoff))
     tri = trigram_counts(lines, by=["train"])
     preds = best_per_group(tri.where("train"), ["prefix"], "cnt", "word") \
         .select("prefix", F.col("word").alias("pred"))
@@ -202,7 +195,7 @@ def count_of_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per UTC day of writing: ``day, n, ngram, cnt``."""
-    lines = _lines(spark, data_dir, "written_at").withColumn("day", F.to_date("written_at"))
+    lines = _lines(spark, data_dir, "written_at").withColumn("day", utc_day("written_at"))
     return count_ngrams(occurrences(lines, keep=("day",)), by=["day"])
 
 
@@ -223,7 +216,7 @@ def trending_trigrams(spark: SparkSession, data_dir: str,
     by ratio, then recent count, then n-gram. The top ``k`` is a distributed
     top-k; only those ``k`` rows are numbered.
     """
-    lines = _lines(spark, data_dir, "written_at").withColumn("recent", F.col("written_at") >= _ts(cutoff))
+    lines = _lines(spark, data_dir, "written_at").withColumn("recent", F.col("written_at") >= utc_instant(cutoff))
     tri = trigram_counts(lines, by=["recent"]).withColumn("ngram", F.concat_ws(" ", "prefix", "word"))
     per = tri.groupBy("ngram").agg(
         F.sum(F.when(F.col("recent"), F.col("cnt")).otherwise(0)).cast("bigint").alias("recent_cnt"),
@@ -326,3 +319,26 @@ def bigram_reachability(spark: SparkSession, data_dir: str, start: str = "the",
         frontier = reliable_checkpoint(nxt)
         visited = reliable_checkpoint(visited.unionByName(frontier))
     return visited
+
+
+def corpus_keywords(spark: SparkSession, data_dir: str, min_score: float = 10.83) -> DataFrame:
+    """Words used significantly more often in one corpus than in all others together.
+
+    ``score`` is the log-likelihood ratio of the word's frequency there and
+    elsewhere. Words are counted per file before files meet their corpora.
+    Output: ``corpus, word, cnt, other_cnt, score``.
+    """
+    in_files = count_ngrams(occurrences(_lines(spark, data_dir, "file_id"), orders=(1,), keep=("file_id",)), ["file_id"])
+    counts = (in_files.join(_file_corpus(spark, data_dir), "file_id")
+              .groupBy("corpus", F.col("ngram").alias("word")).agg(F.sum("cnt").alias("cnt")))
+    words = counts.groupBy("word").agg(F.sum("cnt").alias("everywhere"))
+    sizes = counts.groupBy("corpus").agg(F.sum("cnt").alias("size"))
+    everything = F.broadcast(sizes.agg(F.sum("size").alias("all_words")))
+    sizes = sizes.join(everything, F.lit(True)).select("corpus", "size", (F.col("all_words") - F.col("size")).alias("other_size"))
+    a, b = F.col("cnt").cast("double"), F.col("other_cnt").cast("double")
+    c, d = F.col("size"), F.col("other_size")
+    rate = (a + b) / (c + d)
+    score = 2 * (a * F.ln(a / (c * rate)) + F.when(b > 0, b * F.ln(b / (d * rate))).otherwise(0.0))
+    return (counts.join(words, "word").join(sizes, "corpus").where("other_size > 0")
+            .withColumn("other_cnt", F.col("everywhere") - F.col("cnt")).where(a / c > b / d)
+            .select("corpus", "word", "cnt", "other_cnt", score.alias("score")).where(F.col("score") >= min_score))

@@ -12,16 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramstats.functions.text import format_fraction, is_two_word_prefix, normalize_path, path_inside
+from ngramstats.functions.text import format_fraction, is_two_word_prefix, normalize_path, path_inside, tokenize
 from ngramstats.operators.ranking import best_overall, best_per_group
 from ngramstats.session import reliable_checkpoint
-from ngramstats.sinks.text import kv_lines, write_text
+from ngramstats.sinks.text import check_output_paths, kv_lines, write_parquet, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.stored import (
     COUNT,
+    MODEL,
     TOTALS,
     line_is_malformed,
     malformed_counts,
+    malformed_model,
     run_counts,
     run_order_totals,
     stored_counts,
@@ -66,6 +68,28 @@ def scan_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_counts(_lines(spark, data_dir))
 
 
+def answer_requests_with_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer requests however they are typed, from their last two words or else their last one.
+
+    Output: ``request_id, word, cnt`` and ``n``, the order of the n-gram that
+    gave the answer. Requests without any candidate have no row.
+    """
+    words = tokenize("prefix")
+    last, before = F.get(words, F.size(words) - 1), F.get(words, F.size(words) - 2)
+    asks = (tables.prefix_requests(spark, data_dir)
+            .select("request_id", F.col("count_run_id").alias("run_id"), last.alias("one"), F.concat(before, F.lit(" "), last).alias("two"))
+            .where(F.col("one").isNotNull()))
+    counts = stored_counts(_lines(spark, data_dir))
+    for key, n in (("two", 3), ("one", 2)):
+        after = counts.where(F.col("n") == n).select("run_id", F.substring_index("ngram", " ", n - 1).alias(key),
+                                                     F.substring_index("ngram", " ", -1).alias("word"), "cnt")
+        after = after.join(asks.select("run_id", key).distinct(), ["run_id", key], "left_semi")
+        best = best_per_group(after, ["run_id", key], "cnt", "word")
+        asks = asks.join(best.select("run_id", key, F.struct("word", "cnt", F.lit(n).alias("n")).alias(f"by_{key}")), ["run_id", key], "left")
+    return (asks.select("request_id", F.coalesce("by_two", "by_one").alias("best")).where(F.col("best").isNotNull())
+            .select("request_id", "best.word", "best.cnt", "best.n"))
+
+
 def quarantine_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed stored count lines: ``rec_id, run_id, reason``."""
     return malformed_counts(_lines(spark, data_dir))
@@ -73,9 +97,22 @@ def quarantine_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, data_dir: str, good_path: str, bad_path: str) -> None:
     """Store readable counts and quarantined lines apart, as Parquet."""
+    check_output_paths(spark, [good_path, bad_path], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
     lines = _lines(spark, data_dir)
-    stored_counts(lines).write.mode("overwrite").parquet(good_path)
-    malformed_counts(lines).write.mode("overwrite").parquet(bad_path)
+    write_parquet(stored_counts(lines), good_path)
+    write_parquet(malformed_counts(lines), bad_path)
+
+
+def quarantine_model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed stored model lines: ``rec_id, run_id, reason``."""
+    return malformed_model(_lines(spark, data_dir))
+
+
+def write_model_quarantine(spark: SparkSession, data_dir: str, good_path: str, bad_path: str) -> None:
+    """Store the readable model and its quarantined lines apart, as Parquet."""
+    check_output_paths(spark, [good_path, bad_path], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
+    write_parquet(scan_model_table(spark, data_dir), good_path)
+    write_parquet(quarantine_model_lines(spark, data_dir), bad_path)
 
 
 def prefix_continuations(spark: SparkSession, data_dir: str, run_id: int | None = None,
@@ -98,7 +135,6 @@ def predict_next_word(spark: SparkSession, data_dir: str, run_id: int | None = N
 def store_prediction(prediction: DataFrame, result_dir: str, count_dir: str) -> None:
     """Write ``word<TAB>cnt`` to ``result_dir``, refusing a path equal to or
     inside the count folder (or containing it)."""
-    from ngramstats.sinks.text import check_output_paths
     check_output_paths(prediction.sparkSession, [result_dir], [count_dir])
     write_text(kv_lines(prediction, "word", "cnt"), result_dir)
 
@@ -136,6 +172,7 @@ def store_resumed_model(spark: SparkSession, data_dir: str, out_dirs: dict[int,
 
     ``out_dirs`` maps ``run_id`` to ``(prob_dir, final_dir)``.
     """
+    check_output_paths(spark, [path for pair in out_dirs.values() for path in pair], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
     model = resume_model_from_counts(spark, data_dir)
     for rid, (prob_dir, final_dir) in out_dirs.items():
         run = model.where(F.col("run_id") == F.lit(rid))
@@ -197,6 +234,7 @@ def merge_count_runs(spark: SparkSession, data_dir: str, run_ids: Sequence[int]
 def store_merged_counts(spark: SparkSession, data_dir: str, out_path: str,
                         run_ids: Sequence[int] | None = None) -> None:
     """Write the merged counts as ``ngram<TAB>cnt`` text."""
+    check_output_paths(spark, [out_path], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
     write_text(kv_lines(merge_count_runs(spark, data_dir, run_ids), "ngram", "cnt"), out_path)
 
 
@@ -238,6 +276,13 @@ def model_from_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                     format_fraction("cnt", "total").alias("fraction")))
 
 
+def store_model_from_totals(spark: SparkSession, data_dir: str, run_id: int, model_dir: str) -> None:
+    """Write one run's rebuilt model as ``ngram<TAB>cnt/total`` text."""
+    check_output_paths(spark, [model_dir], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
+    model = model_from_stored_totals(spark, data_dir).where(F.col("run_id") == run_id)
+    write_text(kv_lines(model, "ngram", "fraction"), model_dir)
+
+
 def missing_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and orders that have counts but no usable stored total: ``run_id, n``."""
     lines = _lines(spark, data_dir)
@@ -403,8 +448,10 @@ def validate_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A purely row-wise check (no shuffle). Output: ``run_id, refused``.
     """
-    runs = tables.model_runs(spark, data_dir)
+    return tables.model_runs(spark, data_dir).select("run_id", _paths_refused().alias("refused"))
+
 
+def _paths_refused() -> F.Column:
     def bad(c: str) -> F.Column:
         return F.col(c).isNull() | (F.col(c) == "")
 
@@ -422,4 +469,20 @@ def validate_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = (F.when(F.col("kind") == "ngram_model", model_bad)
                 .when(F.col("kind") == "next_word", nw_bad)
                 .otherwise(F.lit(True)))
-    return runs.select("run_id", F.coalesce(refused, F.lit(True)).alias("refused"))
+    return F.coalesce(refused, F.lit(True))
+
+
+def model_runs_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run kind: all runs, those whose paths are refused, and those with complete stored outputs.
+
+    Complete means lines of all three kinds and one total for each order.
+    Only model runs store outputs, so ``complete`` is null for other kinds.
+    Output: ``kind, runs, refused, complete``.
+    """
+    kinds = _lines(spark, data_dir).where(F.col("dir_kind").isin(COUNT, TOTALS, MODEL)).groupBy("run_id").agg(
+        F.count_distinct("dir_kind").alias("kinds"))
+    complete = (read_stored_totals(spark, data_dir).where("complete").join(kinds.where("kinds = 3"), "run_id")
+                .select("run_id", F.lit(True).alias("complete")))
+    runs = tables.model_runs(spark, data_dir).withColumn("refused", _paths_refused()).join(complete, "run_id", "left")
+    return (runs.groupBy("kind").agg(F.count("*").alias("runs"), F.count_if("refused").alias("refused"), F.count("complete").alias("complete"))
+            .withColumn("complete", F.when(F.col("kind") == "ngram_model", F.col("complete"))))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ngramstats.functions.times import utc_instant
 from ngramstats.operators.lines import model_lines
 from ngramstats.operators.ngrams import count_ngrams, occurrences
 from ngramstats.plans.stored import _one_run
-from ngramstats.sinks.text import kv_lines, write_text
+from ngramstats.sinks.text import check_output_paths, kv_lines, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.stored import run_counts
 
@@ -19,14 +19,6 @@ UTC = dt.timezone.utc
 DEFAULT_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=UTC)
 
 
-def _cutoff(value: dt.datetime | str) -> F.Column:
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=UTC)
-    return F.lit(value.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-
-
 def upsert_counts_with_new_lines(spark: SparkSession, data_dir: str, run_id: int | None = None,
                                  cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
     """One run's stored counts plus the counts of lines written at or after ``cutoff``.
@@ -38,7 +30,7 @@ def upsert_counts_with_new_lines(spark: SparkSession, data_dir: str, run_id: int
     old = run_counts(_one_run(spark, data_dir, tables.count_file_lines(spark, data_dir), run_id)) \
         .select("ngram", F.col("n").alias("n_old"), F.col("cnt").alias("cnt_old"))
     lines = model_lines(tables.corpus_lines(spark, data_dir), "written_at") \
-        .where(F.col("written_at") >= _cutoff(cutoff))
+        .where(F.col("written_at") >= utc_instant(cutoff))
     new = count_ngrams(occurrences(lines)).select("ngram", F.col("n").alias("n_new"),
                                                   F.col("cnt").alias("cnt_new"))
     j = old.join(new, "ngram", "full_outer")
@@ -48,28 +40,7 @@ def upsert_counts_with_new_lines(spark: SparkSession, data_dir: str, run_id: int
 
 def store_upserted_counts(spark: SparkSession, data_dir: str, count_dir: str, run_id: int | None = None,
                           cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> None:
-    """Replace the run's count output with the updated counts, atomically.
-
-    The new counts are written in full to a sibling staging folder first. Only
-    then is the old output renamed aside and the staging folder renamed into
-    place; the set-aside copy (made by this call) is removed last. If the job
-    fails before the swap, the old counts are untouched.
-    """
+    """Replace the run's count output with the updated counts once they are written in full."""
+    check_output_paths(spark, [count_dir], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
     updated = upsert_counts_with_new_lines(spark, data_dir, run_id, cutoff)
-    tag = uuid.uuid4().hex
-    staging = f"{count_dir.rstrip('/')}.staging-{tag}"
-    aside = f"{count_dir.rstrip('/')}.previous-{tag}"
-    write_text(kv_lines(updated.orderBy("ngram"), "ngram", "cnt"), staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(count_dir)
-    fs = target.getFileSystem(conf)
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(aside)):
-        raise OSError(f"could not set aside {count_dir}")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        if had_old:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(aside), target)
-        raise OSError(f"could not move the new counts into {count_dir}")
-    if had_old:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(aside), True)
+    write_text(kv_lines(updated.orderBy("ngram"), "ngram", "cnt"), count_dir)

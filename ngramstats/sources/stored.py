@@ -111,6 +111,13 @@ def stored_model(count_file_lines: DataFrame) -> DataFrame:
     return parsed.where("ok").select("rec_id", "run_id", "ngram", "n", "cnt", "total")
 
 
+def malformed_model(count_file_lines: DataFrame) -> DataFrame:
+    """Malformed ``model`` lines: ``rec_id, run_id, reason`` (``no_tab`` or ``bad_fraction``)."""
+    parsed = parse_model_lines(count_file_lines.where(F.col("dir_kind") == MODEL))
+    reason = F.when(F.col("has_tab"), "bad_fraction").otherwise("no_tab")
+    return parsed.where(~F.col("ok")).select("rec_id", "run_id", reason.alias("reason"))
+
+
 def line_is_malformed(df: DataFrame) -> F.Column:
     """For any stored line with ``dir_kind``: true iff it does not parse for its kind."""
     kv = F.split(F.col("value"), "\t", 2)
