@@ -1,11 +1,12 @@
 """Find and remove personal data, and the words that would give it away.
 
 E-mail and IP addresses, card and phone numbers are found by their form. Each
-one found is a protected entity. How much a word near it reveals is estimated
-from the whole corpus: the pointwise mutual information of word and entity,
-over the entity's own information content, is the share of what there is to
-know about the entity that the word tells. Words that tell nearly all are
-removed with it, those that tell much are replaced by a general term.
+one found is a protected entity. How much a word reveals of it is estimated
+from the documents that have both: the pointwise mutual information of word and
+entity, over the entity's own information content, is the share of what there
+is to know about the entity that the word tells. Words that tell nearly all are
+removed wherever they stand, also in documents without the entity; those that
+tell much are replaced by a general term.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ FORMS = {
 }
 #: What stands for each kind in a cleaned text; the last is for words that are generalised.
 PLACEHOLDERS = {"email": "[email]", "ip": "[ip address]", "card": "[card number]", "phone": "[phone number]", "term": "[detail]"}
-#: Code points before and after an entity in which words count as near it.
-NEAR = 48
-#: A word must stand near an entity in so many different surroundings before it is judged.
-LEAST_SURROUNDINGS = 3
-#: Share of an entity's information from which a word near it is generalised, and removed.
+#: A word must be found with an entity in so many different texts before it is judged.
+LEAST_TEXTS = 3
+#: Share of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.97
+#: Tables of up to so many rows are sent to every task, which spares moving the texts; results are the same.
+SENT_ROWS = 200_000
 
-TERM = r"(?<![\p{L}\p{N}@._-])\p{L}{2,}+(?![\p{L}\p{N}@._-])"
+TERM = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]++(?!\p{N})"
 
 
 def _is_card(match: Column) -> Column:
@@ -51,65 +52,109 @@ _VALID = {
 }
 
 
-def _matches(text: Column, form: str) -> Column:
-    """All matches with their ``start`` and ``end`` in code points and the text ``before`` and ``after``, up to the next match."""
-    gaps = F.split(text, form, -1)
-    parts = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), F.length(match).alias("length"), match.alias("match"), F.right(gap, F.lit(NEAR + 1)).alias("before")))
-    parts = F.zip_with(F.filter(parts, lambda p: p["match"].isNotNull()), F.slice(gaps, 2, F.size(gaps)), lambda p, gap: F.struct(
-        p["gap"].alias("gap"), p["length"].alias("length"), p["match"].alias("match"), p["before"].alias("before"), F.left(gap, F.lit(NEAR + 1)).alias("after")))
-    found = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), found.alias("found")), lambda done, p: F.struct(
+def _pieces(text: Column, form: str) -> Column:
+    """Each match with the length of the ``gap`` before it and its own."""
+    gaps = F.transform(F.split(text, form, -1), F.length)
+    pieces = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda gap, match: F.struct(
+        gap.alias("gap"), F.length(match).alias("length"), match.alias("match")))
+    return F.filter(pieces, lambda p: p["match"].isNotNull())
+
+
+def _placed(pieces: Column, wanted=lambda piece: F.lit(True)) -> Column:
+    """The wanted pieces with their ``start`` and ``end`` in code points."""
+    found = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), found.alias("found")), lambda done, p: F.struct(
         (done["at"] + p["gap"] + p["length"]).alias("at"),
-        F.concat(done["found"], F.array(F.struct(
-            (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["length"]).alias("end"), p["match"].alias("match"),
-            p["before"].alias("before"), p["after"].alias("after")))).alias("found")))["found"]
+        F.when(wanted(p), F.concat(done["found"], F.array(F.struct(
+            (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["length"]).alias("end"), p["match"].alias("match"))))
+        ).otherwise(done["found"]).alias("found")))["found"]
 
 
 def _valid(text: Column, kind: str) -> Column:
     """The matches of one kind that are what they look like."""
-    return F.transform(F.filter(_matches(text, FORMS[kind]), lambda m: _VALID[kind](m["match"])), lambda m: F.struct(
-        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("match"), m["before"].alias("before"), m["after"].alias("after")))
+    return F.transform(F.filter(_placed(_pieces(text, FORMS[kind])), lambda m: _VALID[kind](m["match"])), lambda m: F.struct(
+        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("match")))
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _term(word: Column) -> Column:
+    """What stands for a word in any case."""
+    return F.xxhash64(F.lower(word))
+
+
+def _terms(text: Column) -> Column:
+    """The different words of a text, without those inside e-mail addresses."""
+    rest = F.when(text.contains("@"), F.regexp_replace(text, FORMS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)), _term))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``entities``, the valid matches of every kind, for each row."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """``doc_id``, ``text_hash`` and ``entities``, the valid matches of every kind, for each row, and the ``terms`` of rows that have any."""
+    text = _text()
     hints = {"email": text.contains("@"), "phone": text.contains("+")}
     kinds = [F.when(hints.get(kind, text.rlike("[0-9]")), _valid(text, kind)).otherwise(
-        F.array().cast("array<struct<kind:string,start:int,end:int,match:string,before:string,after:string>>")) for kind in FORMS]
-    return documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.concat(*kinds).alias("entities"))
+        F.array().cast("array<struct<kind:string,start:int,end:int,match:string>>")) for kind in FORMS]
+    return documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.concat(*kinds).alias("entities"), text.alias("text")).select(
+        "doc_id", "text_hash", "entities", F.when(F.size("entities") > 0, _terms(F.col("text"))).alias("terms"))
+
 
+def _sent(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
-def _near_terms(found: DataFrame) -> DataFrame:
-    """Each whole word near an entity, lower-cased, with its place and its entity."""
-    one = found.select("doc_id", "text_hash", F.explode("entities").alias("e")).select(
-        "doc_id", "text_hash", F.xxhash64("e.kind", F.lower("e.match")).alias("entity"), F.xxhash64("e.before", "e.after").alias("surroundings"),
-        F.explode(F.array(*(F.struct((F.col(f"e.{place}") - (F.length(f"e.{side}") if side == "before" else 0)).alias("at"), F.col(f"e.{side}").alias("text"), F.lit(side == "before").alias("before"))
-                            for side, place in (("before", "start"), ("after", "end"))))).alias("side"))
-    words = one.select("doc_id", "text_hash", "entity", "surroundings", "side", F.explode(_matches(F.col("side.text"), TERM)).alias("m"))
-    cut = (F.length("side.text") > NEAR) & F.when(F.col("side.before"), F.col("m.start") == 0).otherwise(F.col("m.end") == F.length("side.text"))
-    return words.filter(~cut).select(
-        "doc_id", "text_hash", "entity", "surroundings", F.lower("m.match").alias("term"),
-        (F.col("side.at") + F.col("m.start")).alias("start"), (F.col("side.at") + F.col("m.end")).alias("end"))
+
+def _different_texts() -> tuple[list[Column], Column]:
+    """Aggregates that are combined before a shuffle, and the number of different texts they tell, up to 64.
+
+    Each sets one bit of 64 for a text, by another part of its hash; they
+    hardly ever all take different texts for the same.
+    """
+    bits = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("text_hash", 6 * i).bitwiseAND(63).cast("int"))).alias(f"bits{i}")
+            for i in range(4)]
+    return bits, F.greatest(*(F.bit_count(f"bits{i}") for i in range(4)))
 
 
-def disclosing_terms(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and the share of the entity's information that the term ``discloses``, where that is much.
+def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``term`` that tells much of an entity's information, and the greatest share that it ``discloses`` of one.
 
-    Words are counted over all documents and combined before they are
-    shuffled, so frequent ones cost no more than others.
+    ``found`` is the ``personal_data`` of the documents. Whole documents are
+    looked at, and counts are combined before they are shuffled. A word that is
+    in few documents may share them with a frequent entity by chance; it is
+    judged only if less than one word of the corpus is expected to do so.
     """
-    together = (near.groupBy("entity", "term", "surroundings").agg(F.count("*").alias("n"))
-                .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("surroundings")))
-    entities = near.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(TERM), F.lit(0))
-    totals = reliable_checkpoint(documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-                                 .join(together.filter(F.col("surroundings") >= LEAST_SURROUNDINGS), "term"))
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # With p as shares of all words: log(p(e,t) / (p(e) p(t))) / -log p(e).
-    share = 1 + F.log2(F.least(F.col("together") / F.col("n_term"), F.lit(1.0))) / F.greatest(F.log2(F.lit(size / 6) / F.col("with_entity")), F.lit(1e-9))
-    return totals.join(entities, "entity").select("entity", "term", share.alias("discloses")).filter(F.col("discloses") >= GENERALISE)
+    bits, texts = _different_texts()
+    entity = F.explode(F.array_distinct(F.transform("entities", lambda e: F.xxhash64(e["kind"], F.lower(e["match"])))))
+    holders = found.select("doc_id", "text_hash", entity.alias("entity"))
+    entities = _sent(reliable_checkpoint(holders.groupBy("entity").agg(F.count("*").alias("with_entity"), *bits)
+                                         .filter(texts >= LEAST_TEXTS).select("entity", "with_entity")))
+    pairs = found.filter(F.size("entities") > 0).select("text_hash", "terms", entity.alias("entity")).join(entities, "entity")
+    together = reliable_checkpoint(
+        pairs.select("entity", "with_entity", "text_hash", F.explode("terms").alias("term"))
+        .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"), *bits)
+        .withColumn("texts", texts).filter(F.col("texts") >= LEAST_TEXTS).select("entity", "with_entity", "term", "together", "texts"))
+    n, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    information = F.log2(F.lit(float(n)) / F.col("with_entity"))
+    judged = together.filter((information > 0) & (F.col("texts") * information >= F.log2(F.lit(max(size or 0, 6) / 6))))
+    totals = documents.select(F.explode(_terms(_text())).alias("term")).join(_sent(judged.select("term").distinct()), "term", "left_semi")
+    # With p as shares of all documents: log(p(e,t) / (p(e) p(t))) / -log p(e).
+    share = 1 + F.log2(F.col("together") / F.col("n_term")) / information
+    return (judged.join(totals.groupBy("term").agg(F.count("*").alias("n_term")), "term")
+            .groupBy("term").agg(F.max(share).alias("discloses")).filter(F.col("discloses") >= GENERALISE))
+
+
+def _marked(documents: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Every place of a disclosing term: ``of``, ``of_text`` and ``terms`` for each different row that has one."""
+    rows = documents.select(F.col("doc_id").alias("of"), F.xxhash64(_text()).alias("of_text"), _text().alias("text"))
+    removed = F.collect_set(F.when(F.col("discloses") >= REMOVE, F.col("term")))
+    held = reliable_checkpoint(rows.select("of", "of_text", F.explode(_terms(F.col("text"))).alias("term")).join(_sent(disclosing), "term")
+                               .groupBy("of", "of_text").agg(F.collect_set("term").alias("held"), removed.alias("removed")))
+    held = _sent(held.select(F.struct("of", "of_text").alias("row"), "held", "removed"))
+    places = _placed(_pieces(F.col("text"), TERM), lambda p: F.array_contains("held", _term(p["match"])))
+    return rows.join(held, F.struct("of", "of_text").eqNullSafe(F.col("row"))).select("of", "of_text", F.transform(places, lambda m: F.struct(
+        F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.array_contains("removed", _term(m["match"])).alias("removed"))).alias("terms")
+    ).dropDuplicates(["of", "of_text"])
 
 
 def find_disclosures(documents: DataFrame) -> DataFrame:
@@ -122,10 +167,8 @@ def find_disclosures(documents: DataFrame) -> DataFrame:
     and ids, or null ones, each get what their own text holds.
     """
     found = reliable_checkpoint(personal_data(documents))
-    near = reliable_checkpoint(_near_terms(found))
-    terms = near.join(disclosing_terms(documents, near), ["entity", "term"]).groupBy("doc_id", "text_hash", "start", "end").agg(F.max("discloses").alias("discloses"))
-    terms = terms.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.sort_array(F.collect_list(F.struct(
-        F.lit("term").alias("kind"), "start", "end", (F.col("discloses") >= REMOVE).alias("removed")))).alias("terms"))
+    terms = _marked(documents, reliable_checkpoint(disclosing_terms(documents, found)))
+    found = found.drop("terms")
     own = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end"), F.lit(False).alias("removed")))
     # A word inside a match, such as an address in letters, goes with the match.
     free = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))

@@ -57,6 +57,15 @@ def test_words_that_give_an_entity_away_are_removed(spark):
     assert clean[6] == texts[6]
 
 
+def test_words_that_give_an_entity_away_are_removed_everywhere(spark):
+    # An invented person whose name stands far from the address, at the end of a sentence, or in a text without it.
+    filler = "the train left the station at noon " * 20
+    texts = [f"Quillfeather wrote {c}. {filler} q@mail.example {filler} Thanks to Quillfeather." for c in "abcdef"]
+    texts += ["the train wrote to Quillfeather, at noon"] + [f"thanks to all who wrote, {filler}"] * 200
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(_documents(spark, texts)).collect()}
+    assert clean == {i: t.replace("Quillfeather", "[detail]").replace("q@mail.example", "[email]") for i, t in enumerate(texts)}
+
+
 def test_mix_follows_the_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(3000)] + [(3000, None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
