@@ -21,8 +21,8 @@ RUN = 5
 SHARE, CONSISTENCY = 0.75, 1.61
 #: Number of times that an estimate is improved.
 STEPS = 3
-#: A group needs so many documents for estimates of its own; else those of its language or of all documents hold.
-LEAST_DOCUMENTS = 200
+#: In a source's estimates those of its language count like so many documents, and in a language's those of all.
+WIDER_DOCUMENTS = 20
 #: Variances that natural differences between good documents have at least.
 LEAST_VARIANCE = (0.25, 0.01, 0.02)
 
@@ -116,6 +116,24 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     return reliable_checkpoint(found)
 
 
+def _blended(own: str, wider: str) -> Column:
+    """Mean and covariance of a group's documents together with ``WIDER_DOCUMENTS`` of the wider group.
+
+    Where the two centres differ, the covariance also has the doubt about the
+    right one. It fades as the group grows, and a lone document cannot vouch
+    for itself.
+    """
+    share = F.col(f"{own}.n") / (F.col(f"{own}.n") + WIDER_DOCUMENTS)
+
+    def mixed(part: str, i: int) -> Column:
+        return share * F.col(f"{own}.{part}")[i] + (1 - share) * F.col(f"{wider}.{part}")[i]
+
+    doubt = [share * (1 - share) * (F.col(f"{own}.mean")[i] - F.col(f"{wider}.mean")[i]) for i in range(3)]
+    cells = [(i, j) for i in range(3) for j in range(i + 1)]
+    return F.struct(F.array(*(mixed("mean", i) for i in range(3))).alias("mean"),
+                    F.array(*(mixed("cov", n) + doubt[i] * doubt[j] for n, (i, j) in enumerate(cells))).alias("cov"))
+
+
 def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
     """Statistics and verdict for each row: ``row`` (a hash of it), ``doc_id``, the counts, ``base_failed``, ``distance`` and ``kept``.
 
@@ -123,7 +141,9 @@ def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
     group's centre is at most ``farthest`` standard deviations. The vector has
     the logarithms of length, mean word length and symbols per hundred
     characters; mean word length counts less in short texts, where it varies
-    by chance. Null languages and sources are groups like others. Rows are
+    by chance. Each language and source has estimates of its own, which lean on
+    those of the language, and these on all documents, the more the fewer
+    documents there are. Null languages and sources are groups like others. Rows are
     judged one by one, repeated ids included, and other columns are not
     looked at.
     """
@@ -136,12 +156,14 @@ def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
                      F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
     pools = [F.concat_ws("\0", F.lit(str(level)), *(F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in names))
              for level, names in enumerate(((), ("lang",), ("lang", "source")))]
-    passed = stats.filter(~F.col("base_failed")).select(vector.alias("x"), F.explode(F.array(*pools)).alias("pool"))
-    found = robust_estimates(passed).filter((F.col("n") >= LEAST_DOCUMENTS) | (F.col("pool") == "0"))
-    judged = stats.withColumns({"x": vector, **{f"pool{i}": p for i, p in enumerate(pools)}})
+    passed = stats.filter(~F.col("base_failed"))
+    found = robust_estimates(passed.select(vector.alias("x"), F.explode(F.array(*pools)).alias("pool")))
+    groups = passed.select(*(p.alias(f"pool{i}") for i, p in enumerate(pools))).distinct()
     for i in range(3):
-        judged = judged.join(found.select(F.col("pool").alias(f"pool{i}"), F.struct("mean", "cov").alias(f"found{i}")), f"pool{i}", "left")
-    judged = judged.withColumn("found", F.coalesce("found2", "found1", "found0")).withColumns({"mean": F.col("found.mean"), "cov": F.col("found.cov")})
+        groups = groups.join(found.select(F.col("pool").alias(f"pool{i}"), F.struct("n", "mean", "cov").alias(f"found{i}")), f"pool{i}")
+    groups = groups.withColumn("language", _blended("found1", "found0")).withColumn("group", _blended("found2", "language"))
+    groups = reliable_checkpoint(groups.select("pool2", F.col("group.mean").alias("mean"), F.col("group.cov").alias("cov")))
+    judged = stats.withColumns({"x": vector, "pool2": pools[2]}).join(groups, "pool2", "left")
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance()))
     return judged.withColumn("distance", distance).select(
         "row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",

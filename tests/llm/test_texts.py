@@ -90,6 +90,15 @@ def test_quality_counts_and_outliers(spark):
     assert lines.n_dup_lines == 1 and lines.word_chars == 13
 
 
+def test_small_sources_are_judged_by_their_own_kind(spark):
+    prose = [(" ".join(f"word{(i * 7 + j * j) % 97}" for j in range(40 + i % 30)), "prose") for i in range(400)]
+    code = [(" ".join(f"{'#' if j % 3 == 0 else ''}word{(i * 7 + j * j) % 97}" for j in range(40 + i % 30)), f"code{n}") for n in (10, 150) for i in range(n)]
+    odd = [(" ".join(f"*{j}$#<>|" for j in range(60)), "code150")]
+    rows = [(i, text, "en", source) for i, (text, source) in enumerate(prose + code + odd)]
+    found = quality_outliers.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in found.filter("not kept").collect()] == [len(rows) - 1]
+
+
 def test_archive_round_trip(spark, tmp_dir):
     pages = [(3, "u3", "<p>é</p>"), (1, "u1", "<p>é</p>"), (2, None, None), (4, "u 4", ""), (5, "u5", "x")]
     folder = f"{tmp_dir}/archive"
