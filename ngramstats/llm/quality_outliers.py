@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ngramstats.llm.names import unused_name
+from ngramstats.llm.small_joins import join_small
 from ngramstats.session import reliable_checkpoint
 
 #: Words in a run that counts as repeated when it is found twice.
@@ -24,7 +26,10 @@ STEPS = 3
 #: In a source's estimates those of its language count like so many documents, and in a language's those of all.
 WIDER_DOCUMENTS = 20
 #: Variances that natural differences between good documents have at least.
-LEAST_VARIANCE = (0.25, 0.01, 0.02)
+LEAST_VARIANCE = (0.25, 0.01, 0.02, 0.02)
+#: Parts of a vector, and the cells of a covariance's lower triangle.
+PARTS = len(LEAST_VARIANCE)
+CELLS = [(i, j) for i in range(PARTS) for j in range(i + 1)]
 
 
 def _after(values: Column, n: int = 1) -> Column:
@@ -79,39 +84,47 @@ def text_statistics(documents: DataFrame) -> DataFrame:
             F.lit(0), lambda total, x: total + x), F.lit(0)).cast("long").alias("n_repeat_words")))
 
 
+def _factor(cov: str) -> Column:
+    """Cholesky factor of a covariance, both as lower triangles, row by row."""
+    of: dict[tuple[int, int], Column] = {}
+    for n, (i, j) in enumerate(CELLS):
+        rest = F.col(cov)[n]
+        for k in range(j):
+            rest = rest - of[i, k] * of[j, k]
+        of[i, j] = F.sqrt(rest) if i == j else rest / of[j, j]
+    return F.array(*of.values())
+
+
 def _distance() -> Column:
-    """Squared Mahalanobis distance of ``x`` from ``mean``, by the Cholesky factor of ``cov``."""
-    x = [F.col("x")[i] - F.col("mean")[i] for i in range(3)]
-    c = {(i, j): F.col("cov")[n] for n, (i, j) in enumerate(((0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2)))}
-    a = F.sqrt(c[0, 0])
-    b, d = c[1, 0] / a, c[2, 0] / a
-    e = F.sqrt(c[1, 1] - b * b)
-    f = (c[2, 1] - d * b) / e
-    g = F.sqrt(c[2, 2] - d * d - f * f)
-    first = x[0] / a
-    second = (x[1] - b * first) / e
-    third = (x[2] - d * first - f * second) / g
-    return first * first + second * second + third * third
+    """Squared Mahalanobis distance of ``x`` from ``mean``, by the Cholesky ``factor`` of the covariance."""
+    factor = {cell: F.col("factor")[n] for n, cell in enumerate(CELLS)}
+    parts: list[Column] = []
+    for i in range(PARTS):
+        rest = F.col("x")[i] - F.col("mean")[i]
+        for j in range(i):
+            rest = rest - factor[i, j] * parts[j]
+        parts.append(rest / factor[i, i])
+    return sum((p * p for p in parts[1:]), parts[0] * parts[0])
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum covariance determinant estimates for each ``pool`` of vectors ``x`` with three parts.
+    """Minimum covariance determinant estimates for each ``pool`` of vectors ``x``.
 
     Returns ``pool``, its number of rows ``n``, ``mean`` and ``cov``, the lower
     triangle of the covariance. Only sums and quantiles by pool are shuffled.
     """
-    centre = [F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) for i in range(3)]
+    part = [F.col("x")[i] for i in range(PARTS)]
+    centre = [F.percentile_approx(p, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) for p in part]
     quartiles = vectors.groupBy("pool").agg(F.count("*").alias("n"), F.array(*centre).alias("q"))
-    spread = [F.pow((F.col("q")[i][2] - F.col("q")[i][0]) / 1.35, 2) + LEAST_VARIANCE[i] for i in range(3)]
-    zero = F.lit(0.0)
-    found = quartiles.select("pool", "n", F.array(*(F.col("q")[i][1] for i in range(3))).alias("mean"),
-                             F.array(spread[0], zero, spread[1], zero, zero, spread[2]).alias("cov"))
+    spread = [F.pow((F.col("q")[i][2] - F.col("q")[i][0]) / 1.35, 2) + LEAST_VARIANCE[i] for i in range(PARTS)]
+    found = quartiles.select("pool", "n", F.array(*(F.col("q")[i][1] for i in range(PARTS))).alias("mean"),
+                             F.array(*(spread[i] if i == j else F.lit(0.0) for i, j in CELLS)).alias("cov"))
     for _ in range(STEPS):
-        measured = vectors.join(reliable_checkpoint(found), "pool").select("pool", "n", "x", _distance().alias("distance"))
-        limit = measured.groupBy("pool").agg(F.percentile_approx("distance", SHARE).alias("limit"))
-        near = measured.join(limit, "pool").filter("distance <= limit")
-        part = [F.col("x")[i] for i in range(3)]
-        cov = [F.covar_pop(part[i], part[j]) * CONSISTENCY + (LEAST_VARIANCE[i] if i == j else 0) for i in range(3) for j in range(i + 1)]
+        estimates = reliable_checkpoint(found.select("pool", "n", "mean", _factor("cov").alias("factor")))
+        measured = join_small(vectors, estimates, "pool").select("pool", "n", "x", _distance().alias("distance"))
+        limit = reliable_checkpoint(measured.groupBy("pool").agg(F.percentile_approx("distance", SHARE).alias("limit")))
+        near = join_small(measured, limit, "pool").filter("distance <= limit")
+        cov = [F.covar_pop(part[i], part[j]) * CONSISTENCY + (LEAST_VARIANCE[i] if i == j else 0) for i, j in CELLS]
         found = near.groupBy("pool", "n").agg(F.array(*map(F.avg, part)).alias("mean"), F.array(*cov).alias("cov"))
     return reliable_checkpoint(found)
 
@@ -128,10 +141,9 @@ def _blended(own: str, wider: str) -> Column:
     def mixed(part: str, i: int) -> Column:
         return share * F.col(f"{own}.{part}")[i] + (1 - share) * F.col(f"{wider}.{part}")[i]
 
-    doubt = [share * (1 - share) * (F.col(f"{own}.mean")[i] - F.col(f"{wider}.mean")[i]) for i in range(3)]
-    cells = [(i, j) for i in range(3) for j in range(i + 1)]
-    return F.struct(F.array(*(mixed("mean", i) for i in range(3))).alias("mean"),
-                    F.array(*(mixed("cov", n) + doubt[i] * doubt[j] for n, (i, j) in enumerate(cells))).alias("cov"))
+    doubt = [share * (1 - share) * (F.col(f"{own}.mean")[i] - F.col(f"{wider}.mean")[i]) for i in range(PARTS)]
+    return F.struct(F.array(*(mixed("mean", i) for i in range(PARTS))).alias("mean"),
+                    F.array(*(mixed("cov", n) + doubt[i] * doubt[j] for n, (i, j) in enumerate(CELLS))).alias("cov"))
 
 
 def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
@@ -139,9 +151,9 @@ def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
 
     A document is kept if it passes the plain rules and its distance from its
     group's centre is at most ``farthest`` standard deviations. The vector has
-    the logarithms of length, mean word length and symbols per hundred
-    characters; mean word length counts less in short texts, where it varies
-    by chance. Each language and source has estimates of its own, which lean on
+    the logarithms of length, mean word length, symbols per hundred characters
+    and repeated lines per hundred words; the second and last count less in
+    short texts, where they vary by chance. Each language and source has estimates of its own, which lean on
     those of the language, and these on all documents, the more the fewer
     documents there are. Null languages and sources are groups like others. Rows are
     judged one by one, repeated ids included, and other columns are not
@@ -153,17 +165,20 @@ def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
     length = F.log(F.greatest("word_chars", F.lit(1)) / F.greatest(n, F.lit(1)))
     usual = stats.filter("n_words > 0").agg(F.percentile_approx(length, 0.5)).first()[0] or 0.0
     vector = F.array(F.log1p(n.cast("double")), (length - usual) * F.sqrt(n / (n + 100)),
-                     F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
+                     F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
+                     F.log1p(100 * F.col("n_dup_lines") / (n + 100)))
     pools = [F.concat_ws("\0", F.lit(str(level)), *(F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in names))
              for level, names in enumerate(((), ("lang",), ("lang", "source")))]
     passed = stats.filter(~F.col("base_failed"))
     found = robust_estimates(passed.select(vector.alias("x"), F.explode(F.array(*pools)).alias("pool")))
-    groups = passed.select(*(p.alias(f"pool{i}") for i, p in enumerate(pools))).distinct()
-    for i in range(3):
-        groups = groups.join(found.select(F.col("pool").alias(f"pool{i}"), F.struct("n", "mean", "cov").alias(f"found{i}")), f"pool{i}")
+    all_documents, language, source = pools
+    level = [found.select(F.col("pool").alias(f"pool{i}"), F.struct("n", "mean", "cov").alias(f"found{i}")) for i in range(3)]
+    groups = passed.select(language.alias("pool1"), source.alias("pool2")).distinct().join(level[1], "pool1").join(level[2], "pool2")
+    groups = groups.join(F.broadcast(level[0].filter(F.col("pool0") == all_documents)))  # one row at most
     groups = groups.withColumn("language", _blended("found1", "found0")).withColumn("group", _blended("found2", "language"))
-    groups = reliable_checkpoint(groups.select("pool2", F.col("group.mean").alias("mean"), F.col("group.cov").alias("cov")))
-    judged = stats.withColumns({"x": vector, "pool2": pools[2]}).join(groups, "pool2", "left")
+    groups = groups.select(F.col("pool2").alias("pool"), F.col("group.mean").alias("mean"), F.col("group.cov").alias("cov"))
+    groups = reliable_checkpoint(groups.select("pool", "mean", _factor("cov").alias("factor")))
+    judged = join_small(stats.withColumns({"x": vector, "pool": source}), groups, "pool", "left")
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance()))
     return judged.withColumn("distance", distance).select(
         "row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
@@ -172,5 +187,6 @@ def judge_quality(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
 
 def keep_usual(documents: DataFrame, farthest: float = 8.0) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(documents, farthest).filter("not kept").select(F.col("row").alias("_row")).distinct()
-    return documents.join(rejected, _row() == F.col("_row"), "left_anti")
+    mark = unused_name(documents, "rejected")
+    rejected = judge_quality(documents, farthest).filter("not kept").select(F.col("row").alias(mark)).distinct()
+    return documents.join(rejected, _row() == F.col(mark), "left_anti")
