@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramstats.llm import disclosure, jaccard_join, mixture, nearest_vectors, quality_outliers, repeated_passages, toxicity, unigram, web_archive
+from ngramstats.llm import disclosure, jaccard_join, licences, mixture, nearest_vectors, quality_outliers, repeated_passages, toxicity, unigram, web_archive
 from ngramstats.session import scratch_path
 from ngramstats.sources.tables import documents, read_table
 
@@ -79,3 +79,18 @@ def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(documents(spark, data_dir), window=13)
     removed = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"]).cast("long")
     return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licence phrases and notices each document has, and how much of the best one."""
+    found = licences.find_licences(documents(spark, data_dir))
+    places = F.filter("places", lambda p: p["phrase"])
+    starts = F.transform(places, lambda p: p["start"].cast("long"))
+
+    def labels(of):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda p: p["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(places).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
