@@ -23,7 +23,7 @@ from ngramstats.operators.ngrams import (
 )
 from ngramstats.operators.ranking import best_overall, with_sequence
 from ngramstats.plans.corpus import ingested_lines
-from ngramstats.session import scratch_path
+from ngramstats.session import reliable_checkpoint, scratch_path
 from ngramstats.sinks.text import write_sorted_kv_text, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.text_files import scan_count_table, scan_text_lines
@@ -113,10 +113,10 @@ def count_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The folder is written twice, the second time over the first, so the
     result also shows that a rerun replaces earlier output instead of adding
-    to it.
+    to it. The corpus is counted once, for both.
     """
     path = scratch_path(spark, "count-text")
-    counts = count_ngrams(occurrences(_lines(spark, data_dir)))
+    counts = reliable_checkpoint(count_ngrams(occurrences(_lines(spark, data_dir))))
     inputs = [tables.table_path(data_dir, tables.CORPUS_LINES)]
     write_sorted_kv_text(counts, "ngram", "cnt", path, inputs)
     write_sorted_kv_text(counts, "ngram", "cnt", path, inputs)

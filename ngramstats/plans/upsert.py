@@ -1,4 +1,4 @@
-"""Incremental update of a run's stored counts with newly written lines."""
+"""Changes to stored counts that spare a recount: new lines added, withdrawn files taken out."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ngramstats.functions.times import utc_instant
-from ngramstats.operators.lines import model_lines
+from ngramstats.operators.lines import kept_lines, kept_records, model_lines, physical_lines, tokenized
 from ngramstats.operators.ngrams import count_ngrams, occurrences
 from ngramstats.plans.stored import _one_run
-from ngramstats.sinks.text import check_output_paths, kv_lines, write_text
+from ngramstats.sinks.text import check_output_paths, kv_lines, write_parquet, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.stored import run_counts
 
@@ -44,3 +44,26 @@ def store_upserted_counts(spark: SparkSession, data_dir: str, count_dir: str, ru
     check_output_paths(spark, [count_dir], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
     updated = upsert_counts_with_new_lines(spark, data_dir, run_id, cutoff)
     write_text(kv_lines(updated.orderBy("ngram"), "ngram", "cnt"), count_dir)
+
+
+def counts_without_unregistered_files(spark: SparkSession, data_dir: str, counts: DataFrame) -> DataFrame:
+    """Stored corpus counts less those of lines whose file is not in the registry.
+
+    ``counts`` has ``n, ngram, cnt``, and ``removed`` if it is the result of an
+    earlier withdrawal. What that took out is taken into account, so running
+    this again changes nothing. Output: ``n, ngram, cnt, removed``, for
+    n-grams that still occur. Only the withdrawn lines are read in full.
+    """
+    files = tables.corpus_files(spark, data_dir).select("file_id")
+    records = kept_records(tables.corpus_lines(spark, data_dir), ("value", "file_id")).join(files, "file_id", "left_anti")
+    gone = count_ngrams(occurrences(kept_lines(tokenized(physical_lines(records))))).select("n", "ngram", F.col("cnt").alias("gone"))
+    before = F.coalesce("removed", F.lit(0)) if "removed" in counts.columns else F.lit(0)
+    removed = F.coalesce("gone", F.lit(0)).cast("long")
+    return (counts.join(gone, ["n", "ngram"], "left").select("n", "ngram", (F.col("cnt") + before - removed).alias("cnt"), removed.alias("removed"))
+            .where(F.col("cnt") > 0))
+
+
+def withdraw_unregistered_files(spark: SparkSession, data_dir: str, counts_path: str) -> None:
+    """Put the reduced counts in the place of those stored as Parquet in ``counts_path``, once they are complete."""
+    check_output_paths(spark, [counts_path], [tables.table_path(data_dir, t) for t in (tables.CORPUS_LINES, tables.CORPUS_FILES)])
+    write_parquet(counts_without_unregistered_files(spark, data_dir, spark.read.parquet(counts_path)), counts_path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ngramstats.functions import is_two_word_prefix, parse_int64, strip_control
+from ngramstats.functions.text import ngram_order, normalize_text
 from ngramstats.plans import stored
 from ngramstats.streaming.log import BatchLog
 from tables import write_tables
@@ -36,3 +37,15 @@ def test_an_empty_last_batch_is_the_latest(spark, tmp_dir):
     log.write(spark.range(0).select(F.col("id").alias("x")), 1)
     assert log.latest(spark).count() == 0
     assert log.latest(spark, before=1).count() == 2
+
+
+def test_normalized_text_by_hand(spark):
+    lines = ["İstanbul", "é", " Two  BLANKS, inside ", "@@ -- !", "a\tB c", "", None]
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = [r.norm for r in table.select("i", normalize_text("line").alias("norm")).orderBy("i").collect()]
+    assert found == ["stanbul", "", "two  blanks  inside", "", "a b c", "", None]
+
+
+def test_order_counts_parts_between_single_spaces(spark):
+    table = spark.createDataFrame([("the", 1), ("of the", 2), ("one of the", 3), ("of  the", 3), ("", 1)], "ngram string, n int")
+    assert [r.found for r in table.select(ngram_order("ngram").alias("found")).collect()] == [1, 2, 3, 3, 1]
