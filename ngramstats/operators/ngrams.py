@@ -17,44 +17,27 @@ from ngramstats.functions.text import format_fraction
 ORDERS = (1, 2, 3)
 
 
-def _gram_pattern(n: int) -> str:
-    """A zero-width match at every token start that captures the next ``n`` tokens."""
-    return r"(?<![a-z0-9])(?=([a-z0-9]+" + r"(?: [a-z0-9]+)" * (n - 1) + "))"
-
-
-def ngram_array(form: F.Column, tokens: F.Column, n: int) -> F.Column:
-    """All n-grams of order ``n`` of a line, in order, as one array.
-
-    ``form`` is the line's tokens joined by single spaces. The n-grams are
-    matched inside the row, so generating them is linear in the line length
-    and no output row carries the whole token array.
-    """
-    if n == 1:
-        return tokens
-    return F.regexp_extract_all(form, F.lit(_gram_pattern(n)), 1)
-
-
 def occurrences(lines: DataFrame, orders: Sequence[int] = ORDERS, keep: Sequence[str] = ()) -> DataFrame:
     """Every n-gram occurrence of the requested orders.
 
-    ``lines`` needs ``form`` and ``tokens`` (see ``tokenized``) and should
-    already hold only kept lines. Output: the ``keep`` columns, ``n INT``,
-    ``pos INT`` (1-based position of the first token) and ``ngram STRING``.
+    ``lines`` needs ``tokens`` (see ``tokenized``) and should already hold only
+    kept lines. Output: the ``keep`` columns, ``n INT``, ``pos INT`` (1-based
+    position of the first token) and ``ngram STRING``.
+
+    Each token becomes one row with the tokens that follow it, and this row
+    gives the n-grams of all orders, so the work is linear in the line length
+    and no output row carries the whole token array.
     """
     orders = tuple(sorted(set(orders)))
-    form, tok = F.col("form"), F.col("tokens")
-    if len(orders) == 1:
-        base = lines.select(*keep, F.lit(orders[0]).cast("int").alias("n"), "form", "tokens")
-        grams = ngram_array(form, tok, orders[0])
-    else:
-        base = lines.select(*keep, "form", "tokens",
-                            F.explode(F.array(*[F.lit(n).cast("int") for n in orders])).alias("n"))
-        grams = None
-        for n in orders:
-            grams = (F.when(F.col("n") == n, ngram_array(form, tok, n)) if grams is None
-                     else grams.when(F.col("n") == n, ngram_array(form, tok, n)))
-    return (base.select(*keep, "n", F.posexplode(grams).alias("p0", "ngram"))
-            .select(*keep, "n", (F.col("p0") + 1).cast("int").alias("pos"), "ngram"))
+    words = [f"word{i}" for i in range(orders[-1])]
+    following = [F.slice("tokens", i + 1, F.size("tokens")).alias(w) for i, w in enumerate(words)]
+    places = (lines.select(*keep, F.posexplode(F.arrays_zip(*following)).alias("p0", "words"))
+              .select(*keep, (F.col("p0") + 1).cast("int").alias("pos"), "words.*"))
+    ngrams = []  # null where the line ends before
+    for n in orders:
+        ngrams += [F.lit(n), F.concat(*[x for w in words[:n] for x in (F.lit(" "), F.col(w))][1:])]
+    return (places.select(*keep, "pos", F.stack(F.lit(len(orders)), *ngrams).alias("n", "ngram")).where(F.col("ngram").isNotNull())
+            .select(*keep, "n", "pos", "ngram"))
 
 
 def count_ngrams(occ: DataFrame, by: Sequence[str] = ()) -> DataFrame:
