@@ -14,9 +14,10 @@ list is expanded into pairs. Each list's smallest document is its hub, and a
 document joins the groups of its lists' hubs. Within a group, documents are
 compared by small sketches of their sets, which tell a lower bound of the
 difference, and only a tree of likely links is kept, at most one for each
-document. Those are verified on the full sets. A second look at each group
-then brings up all likely links between documents that are not connected yet,
-so no link between components is lost.
+document. Those are verified on the full sets. This is done first with one
+group for each document, which connects most copies, then with the groups
+whose documents are not all connected yet. A last look at what is left of these
+brings up all likely links between different components, so none is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ngramstats.llm.components import connected_components
 from ngramstats.llm.hashing import mix, text_blocks, windows
+from ngramstats.llm.names import unused_name
 from ngramstats.llm.packing import PACKED, flat, packed
 from ngramstats.session import reliable_checkpoint, scratch_path
 
@@ -258,25 +260,29 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(sketch, "doc long, size long, shingles binary, sketch binary")
 
 
-def _likely_links(groups: DataFrame, sketches: DataFrame, similar: Similarity, components: DataFrame | None = None) -> DataFrame:
-    """``hub`` and ``doc`` of likely links within groups.
+def _with_components(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups whose documents lie in several components, with each document's ``component``."""
+    rows = groups.drop("component").join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "hub", "doc", F.coalesce("component_id", "doc").alias("component"))
+    rows = _stored(rows)
+    mixed = rows.groupBy("hub").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("hub")
+    return _stored(rows.join(mixed, "hub", "left_semi"))
 
-    Without ``components`` only enough links to connect what is likely to be
-    connected; else all that lie between different components.
+
+def _likely_links(groups: DataFrame, sketches: DataFrame, similar: Similarity, spanning: bool = True) -> DataFrame:
+    """``hub`` and ``doc`` of likely links between different components (``component``) within groups.
+
+    With ``spanning`` only enough links to connect what is likely to be
+    connected, else all.
     """
     blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     rows = groups.join(sketches.select("doc", "size", "sketch"), "doc")
-    if components is None:
-        rows = rows.withColumn("component", F.lit(0).cast("long"))
-    else:
-        rows = rows.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component_id", "doc"))
     rows = rows.join(blocks, "hub").select("hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "doc", "size", "component", "sketch")
     rows = rows.select("hub", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc", "size", "component", "sketch")
-    spanning = components is None
 
     def links(docs, sizes, components, sketches):
-        label, found = np.arange(len(docs)) if spanning else components, []
+        label, found = components.copy(), []
         for i in range(len(docs) - 1):
             j = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
             if len(j):
@@ -356,9 +362,12 @@ def similar_links(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     copies, groups = met.filter("same").select("hub", "doc"), met.filter("not same").select("hub", "doc")
     members = groups.select(F.col("doc").alias("doc_id")).distinct()
     sets = reliable_checkpoint(_sketched(texts.join(members, "doc_id", "left_semi"), words))
-    links = reliable_checkpoint(_verified(_likely_links(groups, sets, similar), sets, similar))
-    more = _likely_links(groups, sets, similar, connected_components(links))
-    return copies.union(links).union(reliable_checkpoint(_verified(more, sets, similar)))
+    first = groups.groupBy("doc").agg(F.min("hub").alias("hub")).select("hub", "doc").union(groups.filter("hub = doc")).distinct()
+    links = reliable_checkpoint(_verified(_likely_links(first.withColumn("component", F.col("doc")), sets, similar), sets, similar))
+    for spanning in (True, False):
+        groups = _with_components(groups, connected_components(links))
+        links = links.union(reliable_checkpoint(_verified(_likely_links(groups, sets, similar, spanning), sets, similar)))
+    return copies.union(links)
 
 
 def similar_groups(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -380,5 +389,6 @@ def keep_one_of_each_group(documents: DataFrame, percent: int = 80, words: int =
 
     Rows that share a ``doc_id`` count as one document.
     """
-    others = connected_components(similar_links(documents, percent, words)).select(F.col("node").alias("_node"))
-    return documents.join(others, documents["doc_id"].cast("long") == F.col("_node"), "left_anti")
+    mark = unused_name(documents, "node")
+    others = connected_components(similar_links(documents, percent, words)).select(F.col("node").alias(mark))
+    return documents.join(others, documents["doc_id"].cast("long") == F.col(mark), "left_anti")
