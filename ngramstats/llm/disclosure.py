@@ -6,14 +6,18 @@ from the documents that have both: the pointwise mutual information of word and
 entity, over the entity's own information content, is the share of what there
 is to know about the entity that the word tells. Words that tell nearly all are
 removed wherever they stand, also in documents without the entity; those that
-tell much are replaced by a general term.
+tell much, or seem to by a single text, are replaced by a general term. A word
+found only in the one text that holds an address is such a case, and often a name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ngramstats.llm.names import unused_name
 from ngramstats.session import reliable_checkpoint
 
 #: Kinds of personal data in their order, with the form of a match. The loops
@@ -26,12 +30,14 @@ FORMS = {
 }
 #: What stands for each kind in a cleaned text; the last is for words that are generalised.
 PLACEHOLDERS = {"email": "[email]", "ip": "[ip address]", "card": "[card number]", "phone": "[phone number]", "term": "[detail]"}
-#: A word must be found with an entity in so many different texts before it is judged.
-LEAST_TEXTS = 3
+#: What an estimate from so many different texts is worth: n of n + DOUBT.
+DOUBT = 0.5
+#: An entity must be in at least this share of the texts with a word, doubt included.
+LEAST_LIKELY = 0.5
 #: Share of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.97
-#: Tables of up to so many rows are sent to every task, which spares moving the texts; results are the same.
-SENT_ROWS = 200_000
+#: Tables of up to so many words are sent to every task, which spares moving the texts; results are the same.
+SENT_WORDS = 200_000
 
 TERM = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]++(?!\p{N})"
 
@@ -60,19 +66,41 @@ def _pieces(text: Column, form: str) -> Column:
     return F.filter(pieces, lambda p: p["match"].isNotNull())
 
 
-def _placed(pieces: Column, wanted=lambda piece: F.lit(True)) -> Column:
-    """The wanted pieces with their ``start`` and ``end`` in code points."""
-    found = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), found.alias("found")), lambda done, p: F.struct(
-        (done["at"] + p["gap"] + p["length"]).alias("at"),
-        F.when(wanted(p), F.concat(done["found"], F.array(F.struct(
-            (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["length"]).alias("end"), p["match"].alias("match"))))
-        ).otherwise(done["found"]).alias("found")))["found"]
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _placed(pieces: Column, wanted: Callable[[Column], Column]) -> Column:
+    """The pieces whose match is ``wanted``, with their ``start`` and ``end`` in code points.
+
+    Pieces are placed in runs of about the square root of their number, so
+    that no long array grows piece by piece in a text full of matches.
+    """
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+
+    def in_run(run: Column, first: Column) -> Column:
+        return F.aggregate(run, F.struct(first.alias("at"), none.alias("found")), lambda done, p: F.struct(
+            (done["at"] + p["gap"] + p["length"]).alias("at"),
+            F.when(wanted(p["match"]), F.array_append(done["found"], F.struct(
+                (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["length"]).alias("end"), p["match"].alias("match")))
+            ).otherwise(done["found"]).alias("found")))["found"]
+
+    def in_runs(all_pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_pieces))).cast("int")
+        runs = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.slice(all_pieces, i * size + 1, size))
+        return _let(runs, lambda r: _let(_starts(r), lambda first: F.flatten(F.transform(r, lambda run, i: in_run(run, F.get(first, i))))))
+
+    def _starts(runs: Column) -> Column:
+        lengths = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, p: n + p["gap"] + p["length"]))
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+
+    return _let(pieces, lambda p: F.when(F.size(p) > 0, in_runs(p)).otherwise(none))
 
 
 def _valid(text: Column, kind: str) -> Column:
     """The matches of one kind that are what they look like."""
-    return F.transform(F.filter(_placed(_pieces(text, FORMS[kind])), lambda m: _VALID[kind](m["match"])), lambda m: F.struct(
+    return F.transform(_placed(_pieces(text, FORMS[kind]), _VALID[kind]), lambda m: F.struct(
         F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("match")))
 
 
@@ -101,8 +129,10 @@ def personal_data(documents: DataFrame) -> DataFrame:
         "doc_id", "text_hash", "entities", F.when(F.size("entities") > 0, _terms(F.col("text"))).alias("terms"))
 
 
-def _sent(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+def _sent(table: DataFrame, words: Column | None = None) -> DataFrame:
+    """``table``, to be sent to every task if it is small; ``words`` counts those in a row."""
+    held = table.agg(F.sum(words if words is not None else F.lit(1))).first()[0] or 0
+    return F.broadcast(table) if held <= SENT_WORDS else table
 
 
 def _different_texts() -> tuple[list[Column], Column]:
@@ -120,28 +150,29 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Each ``term`` that tells much of an entity's information, and the greatest share that it ``discloses`` of one.
 
     ``found`` is the ``personal_data`` of the documents. Whole documents are
-    looked at, and counts are combined before they are shuffled. A word that is
-    in few documents may share them with a frequent entity by chance; it is
-    judged only if less than one word of the corpus is expected to do so.
+    looked at, and counts are combined before they are shuffled. The estimate
+    of how likely a word makes an entity is lowered by a doubt that fades with
+    the number of different texts that have both; copies of one text count once.
+    Entities found in the same documents, like the addresses of one list, are
+    looked at together.
     """
     bits, texts = _different_texts()
     entity = F.explode(F.array_distinct(F.transform("entities", lambda e: F.xxhash64(e["kind"], F.lower(e["match"])))))
-    holders = found.select("doc_id", "text_hash", entity.alias("entity"))
-    entities = _sent(reliable_checkpoint(holders.groupBy("entity").agg(F.count("*").alias("with_entity"), *bits)
-                                         .filter(texts >= LEAST_TEXTS).select("entity", "with_entity")))
-    pairs = found.filter(F.size("entities") > 0).select("text_hash", "terms", entity.alias("entity")).join(entities, "entity")
-    together = reliable_checkpoint(
-        pairs.select("entity", "with_entity", "text_hash", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"), *bits)
-        .withColumn("texts", texts).filter(F.col("texts") >= LEAST_TEXTS).select("entity", "with_entity", "term", "together", "texts"))
-    n, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    information = F.log2(F.lit(float(n)) / F.col("with_entity"))
-    judged = together.filter((information > 0) & (F.col("texts") * information >= F.log2(F.lit(max(size or 0, 6) / 6))))
-    totals = documents.select(F.explode(_terms(_text())).alias("term")).join(_sent(judged.select("term").distinct()), "term", "left_semi")
+    held = found.filter(F.size("entities") > 0)
+    holders = held.select("doc_id", "text_hash", entity.alias("entity"))
+    where = F.sum(F.xxhash64("doc_id", "text_hash").cast("decimal(38,0)"))
+    entities = reliable_checkpoint(holders.groupBy("entity").agg(F.count("*").alias("with_entity"), where.alias("where")))
+    classes = holders.join(entities, "entity").select("doc_id", "text_hash", "with_entity", F.xxhash64("where", "with_entity").alias("entity"))
+    classes = classes.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("entity", "with_entity")).alias("entities"))
+    rows = held.select("doc_id", "text_hash", "terms").join(classes, ["doc_id", "text_hash"])
+    together = (rows.select("text_hash", "terms", F.inline("entities")).select("entity", "with_entity", "text_hash", F.explode("terms").alias("term"))
+                .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("together"), *bits).withColumn("texts", texts))
+    totals = documents.select(F.explode(_terms(_text())).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    likely = F.col("together") / F.col("n_term") * F.col("texts") / (F.col("texts") + DOUBT)
     # With p as shares of all documents: log(p(e,t) / (p(e) p(t))) / -log p(e).
-    share = 1 + F.log2(F.col("together") / F.col("n_term")) / information
-    return (judged.join(totals.groupBy("term").agg(F.count("*").alias("n_term")), "term")
-            .groupBy("term").agg(F.max(share).alias("discloses")).filter(F.col("discloses") >= GENERALISE))
+    information = F.log2(F.lit(float(documents.count())) / F.col("with_entity"))
+    judged = together.join(totals, "term").withColumn("likely", likely).filter((F.col("likely") >= LEAST_LIKELY) & (information > 0))
+    return (judged.groupBy("term").agg(F.max(1 + F.log2("likely") / information).alias("discloses")).filter(F.col("discloses") >= GENERALISE))
 
 
 def _marked(documents: DataFrame, disclosing: DataFrame) -> DataFrame:
@@ -150,8 +181,8 @@ def _marked(documents: DataFrame, disclosing: DataFrame) -> DataFrame:
     removed = F.collect_set(F.when(F.col("discloses") >= REMOVE, F.col("term")))
     held = reliable_checkpoint(rows.select("of", "of_text", F.explode(_terms(F.col("text"))).alias("term")).join(_sent(disclosing), "term")
                                .groupBy("of", "of_text").agg(F.collect_set("term").alias("held"), removed.alias("removed")))
-    held = _sent(held.select(F.struct("of", "of_text").alias("row"), "held", "removed"))
-    places = _placed(_pieces(F.col("text"), TERM), lambda p: F.array_contains("held", _term(p["match"])))
+    held = _sent(held.select(F.struct("of", "of_text").alias("row"), "held", "removed"), F.size("held"))
+    places = _placed(_pieces(F.col("text"), TERM), lambda match: F.array_contains("held", _term(match)))
     return rows.join(held, F.struct("of", "of_text").eqNullSafe(F.col("row"))).select("of", "of_text", F.transform(places, lambda m: F.struct(
         F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.array_contains("removed", _term(m["match"])).alias("removed"))).alias("terms")
     ).dropDuplicates(["of", "of_text"])
@@ -177,18 +208,19 @@ def find_disclosures(documents: DataFrame) -> DataFrame:
 
 
 def sanitise(documents: DataFrame) -> DataFrame:
-    """The documents with personal data and disclosing words replaced in ``text``; all columns and clean texts stay as they are."""
+    """The documents with personal data and disclosing words replaced in ``text``; all columns, repeated rows and clean texts stay as they are."""
+    of, spans = unused_name(documents, "of"), unused_name(documents, "spans")
     found = find_disclosures(documents).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    found = found.select(F.struct("doc_id", "text_hash").alias("_of"), F.sort_array(F.transform(
-        "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["removed"].alias("removed")))).alias("_spans"))
+    found = found.select(F.struct("doc_id", "text_hash").alias(of), F.sort_array(F.transform(
+        "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["removed"].alias("removed")))).alias(spans))
     names = F.create_map(*(F.lit(x) for pair in PLACEHOLDERS.items() for x in pair))
     text = F.col("text").cast("string")
     # Overlapping spans leave one placeholder: what starts before "at" is already replaced.
-    done = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), lambda done, s: F.struct(
+    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), lambda done, s: F.struct(
         F.greatest(done["at"], s["end"]).alias("at"),
         F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(
             F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.when(s["removed"], "").otherwise(F.element_at(names, s["kind"]))))).alias("parts")))
     clean = F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     key = F.struct("doc_id", F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash"))
-    columns = [F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return documents.join(found, key.eqNullSafe(F.col("_of")), "left").select(*columns)
+    columns = [F.when(F.col(spans).isNotNull(), clean).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
+    return documents.join(found, key.eqNullSafe(F.col(of)), "left").select(*columns)
