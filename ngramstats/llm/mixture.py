@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ngramstats.llm.names import unused_name
 from ngramstats.session import reliable_checkpoint
 
 #: Bits of the hash that each histogram resolves, and how many there are.
@@ -31,7 +32,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     size, and what that leaves over is shared again by weight. So the targets
     of all sources below their limit stand in one ratio to their weights, and
     the limited ones are those for which that ratio would go beyond the limit;
-    running sums over the sources, ordered by limit per weight, find it.
+    running sums over the sources, ordered by limit per weight, find it. One
+    task orders the sources, which suits some millions of them.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -109,6 +111,7 @@ def take_mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> Da
 
     Documents without words are taken as often as others below the same threshold.
     """
-    often = mix_sources(documents, weights).select(F.struct("doc_id", "source").alias("_of"), F.array_repeat(F.lit(True), F.col("repeats")).alias("_copies"))
-    taken = documents.join(often.dropDuplicates(["_of"]), F.struct("doc_id", "source").eqNullSafe(F.col("_of")))
-    return taken.select(*(F.col(f"`{c}`") for c in documents.columns), F.explode("_copies").alias("_copy")).drop("_copy")
+    of, copies = unused_name(documents, "of"), unused_name(documents, "copies")
+    often = mix_sources(documents, weights).select(F.struct("doc_id", "source").alias(of), F.array_repeat(F.lit(True), F.col("repeats")).alias(copies))
+    taken = documents.join(often.dropDuplicates([of]), F.struct("doc_id", "source").eqNullSafe(F.col(of)))
+    return taken.withColumn(copies, F.explode(copies)).select(*(F.col(f"`{c}`") for c in documents.columns))

@@ -43,8 +43,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's unigram token ids."""
-    return unigram.encode_texts(documents(spark, data_dir))
+    """Each document's unigram token ids, and the digest of the text that they give back."""
+    decoded = unigram.decode_tokens(unigram.encode_texts(documents(spark, data_dir)))
+    return decoded.select("doc_id", "token_ids", "n_tokens", F.sha2("text", 256).alias("text_sha256"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +60,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to a new archive and say what each record read back from it is."""
+    """Write all pages to a new archive, rebuild every record from it and say what it is."""
     folder = scratch_path(spark, "web-archive")
     web_archive.write_archive(read_table(spark, data_dir, "pages"), folder)
-    return web_archive.read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return web_archive.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.sha2("record", 256).alias("record_sha256"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

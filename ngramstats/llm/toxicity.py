@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ngramstats.llm.hashing import TextBlock, text_blocks
@@ -133,9 +133,12 @@ def fit(texts: list[pa.Array], labels: np.ndarray, rounds: int = 100, rate: floa
     return Model(float(w[-1]), weights)
 
 
-def train(documents: DataFrame, labels: DataFrame, most_documents: int = 3000) -> Model:
+def train(documents: DataFrame, labels: DataFrame, most_documents: int = 3000, most_bytes: int = 64 << 20) -> Model:
     """Fit a model to at most ``most_documents`` toxic and twice as many other labelled documents.
 
+    Together they have at most ``most_bytes`` of text, which bounds the memory
+    of the fit; the first that goes beyond this and all after it are not used.
+
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); rows with nulls are left
     out. Which documents are used follows from a hash of their ids.
     """
@@ -144,7 +147,11 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 3000) -
         some = labels.filter(F.col("toxic") == toxic).select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null")
         some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         chosen = some if chosen is None else chosen.union(some)
-    rows = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow()
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    sizes = texts.select("doc_id", F.octet_length("text").alias("bytes")).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.sum("bytes").alias("bytes"))
+    so_far = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))  # a row a chosen document
+    chosen = sizes.withColumn("so_far", F.coalesce(so_far, F.lit(0))).filter(F.col("so_far") <= most_bytes).select("doc_id", "toxic")
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     rows = rows.take(pa.array(order))
     return fit(rows["text"].chunks, rows["toxic"].to_numpy())

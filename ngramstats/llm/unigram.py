@@ -25,6 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 BLANK = "▁"
 #: Words whose tokens a task remembers; when there are more, it starts anew.
@@ -239,24 +240,25 @@ def encode_texts(documents: DataFrame, model_file: str | None = None) -> DataFra
 
 
 def decode_tokens(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id`` and the ``text`` that ``token_ids`` stand for.
+    """The rows of ``encoded`` with the ``text`` that ``token_ids`` stand for.
 
     It equals the text that was encoded, but for U+2581, which becomes a
-    blank. No or null ids give an empty text, and bytes that are not UTF-8 the
+    blank. Any ``text`` column that ``encoded`` has is replaced. No or null ids give an empty text, and bytes that are not UTF-8 the
     replacement character.
     """
     pieces = Vocabulary(model_file or default_model()).piece_bytes()
 
     def decode(batches):
         for batch in batches:
-            ids, first = batch.column(1), 0
+            ids, first = batch.column("token_ids"), 0
             texts, size = [], 0
             for n in range(len(ids)):
                 text = b"".join([pieces.get(i, b"") for i in ids[n].values.to_pylist()])[1:] if ids[n].is_valid else b""
                 texts.append(text.decode(errors="replace"))
                 size += len(text)
                 if size >= GROUP_CHARS or n == len(ids) - 1:
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n + 1 - first), pa.array(texts, pa.string())], ["doc_id", "text"])
+                    yield batch.slice(first, n + 1 - first).append_column("text", pa.array(texts, pa.string()))
                     first, texts, size = n + 1, [], 0
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, text string")
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))

@@ -71,15 +71,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of an archive: ``page_id``, ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` and ``record``.
 
     Payloads are checked against the digest they are stored under; a damaged
-    one ends the job. ``record`` has the original bytes, and leaving it out of
-    a query spares moving the payloads.
+    one ends the job. ``record`` has the original bytes; only records that
+    hold a payload get one. Leaving ``record`` out of a query spares moving them.
     """
     checked = F.when(F.sha2("payload", 256) == F.col("digest"), F.octet_length("payload").cast("long")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("long"))
     payloads = spark.read.parquet(f"{folder}/payloads").select("digest", "payload", checked.alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest"))
-    header = F.decode("header", "UTF-8")
-    kind = F.regexp_extract(header, r"\r\nWARC-Type: (\w+)", 1)
-    body = F.when(kind == "response", F.col("payload")).otherwise(F.lit(b""))
-    return spark.read.parquet(f"{folder}/records").join(payloads, "digest").select(
+    records = spark.read.parquet(f"{folder}/records")
+    responses = records.filter("refers_to is null").join(payloads, "digest")
+    revisits = records.filter("refers_to is not null").join(payloads.drop("payload"), "digest").withColumn("payload", F.lit(b""))
+    kind = F.regexp_extract(F.decode("header", "UTF-8"), r"\r\nWARC-Type: (\w+)", 1)
+    return responses.unionByName(revisits).select(
         "page_id", kind.alias("record_type"), "refers_to", "payload_bytes", "payload_digest",
-        F.concat("header", body, F.lit((_LINE * 2).encode())).alias("record"))
+        F.concat("header", "payload", F.lit((_LINE * 2).encode())).alias("record"))
