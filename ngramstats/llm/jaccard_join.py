@@ -360,12 +360,15 @@ def similar_links(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     met = _stored(_hub_groups(texts, words, similar))
     copies, groups = met.filter("same").select("hub", "doc"), met.filter("not same").select("hub", "doc")
-    members = groups.select(F.col("doc").alias("doc_id")).distinct()
+    members = _stored(groups.select(F.col("doc").alias("doc_id")).distinct())
     sets = reliable_checkpoint(_sketched(texts.join(members, "doc_id", "left_semi"), words))
     first = groups.groupBy("doc").agg(F.min("hub").alias("hub")).select("hub", "doc").union(groups.filter("hub = doc")).distinct()
-    links = reliable_checkpoint(_verified(_likely_links(first.withColumn("component", F.col("doc")), sets, similar), sets, similar))
+    first = _stored(first.withColumn("component", F.col("doc")))
+    links = reliable_checkpoint(_verified(_likely_links(first, sets, similar), sets, similar))
     for spanning in (True, False):
         groups = _with_components(groups, connected_components(links))
+        if groups.isEmpty():
+            break
         links = links.union(reliable_checkpoint(_verified(_likely_links(groups, sets, similar, spanning), sets, similar)))
     return copies.union(links)
 
