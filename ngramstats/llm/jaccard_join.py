@@ -49,6 +49,8 @@ PACK_KEYS = 1 << 20
 BLOCK_ROWS = 16_384
 #: Links of one document are verified in this many separate groups, so that one with very many is shared out.
 HUB_GROUPS = 32
+#: Tables of up to so many links are sent to every task, so that the texts and sets they belong to stay where they are.
+SENT_LINKS = 500_000
 
 
 class Similarity:
@@ -236,15 +238,11 @@ def _hub_groups(documents: DataFrame, words: int, similar: Similarity) -> DataFr
 
 
 def _stored(links: DataFrame) -> DataFrame:
-    """``links``, written and read again.
-
-    Unlike a checkpoint, the files tell Spark their size while it plans, so it
-    sends small link tables to the large ones that they are joined with and
-    shuffles both only where the links are many.
-    """
+    """``links``, written and read again, and sent to the tasks of a join up to ``SENT_LINKS`` rows."""
     path = scratch_path(links.sparkSession, "links")
     links.write.parquet(path)
-    return links.sparkSession.read.schema(links.schema).parquet(path)
+    links = links.sparkSession.read.schema(links.schema).parquet(path)
+    return F.broadcast(links) if links.count() <= SENT_LINKS else links
 
 
 def _sketched(documents: DataFrame, words: int) -> DataFrame:
