@@ -5,11 +5,14 @@ Where an exact distributed aggregate costs no more than a sketch (one
 shuffle of the distinct keys that the model computes anyway), the exact value
 is returned: it meets any stated error bound. Sketches are used where they
 save a shuffle of every distinct key: HyperLogLog for distinct n-grams per
-order, and quantile summaries for the count distribution.
+order, frequent items for heavy trigrams, and quantile summaries for the count
+distribution.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,14 @@ from ngramstats.operators.ngrams import (
     count_ngrams,
     occurrences,
     totals_from_counts,
-    totals_from_lines,
     trigram_counts,
     with_fraction,
 )
 from ngramstats.sources import tables
 
+#: Sketches of frequent items are merged in so many groups before the last step.
+SKETCH_GROUPS = 256
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_lines(tables.corpus_lines(spark, data_dir))
@@ -41,18 +46,28 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def approx_heavy_trigrams(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
-    """Trigrams holding at least ``phi`` of all trigram occurrences.
-
-    Counts are exact (a partial-then-final hash aggregate), so every trigram
-    at or above the threshold is reported, none below it, and ``cnt_est`` is
-    the true count. The threshold's denominator comes from line lengths as a
-    scalar subquery. Output: ``ngram, cnt_est``.
+    """Trigrams holding at least ``phi`` of all trigram occurrences, in bounded memory.
+
+    Every task keeps a sketch of the frequent items among its own trigrams, and
+    only sketches are shuffled; they are merged in two steps, so that no task
+    reads those of all others. A sketch that tracks ``m`` items overstates a
+    count by at most ``3.5 * 0.75 / m`` of all occurrences and never
+    understates one. ``m`` is set to make that a twentieth of the threshold: no
+    frequent trigram is missed, none below 95 % of the threshold is reported,
+    and counts are at most 5 % too high. ``phi`` is 0.00006 or more, as Spark
+    tracks up to a million items. Output: ``ngram, cnt_est``.
     """
-    lines = _lines(spark, data_dir)
-    total = totals_from_lines(lines, orders=(3,)).select("total").scalar()
-    counts = count_ngrams(occurrences(lines, orders=(3,)))
-    return (counts.where(F.col("cnt") >= F.lit(phi * (1 - 1e-12)) * total)
-            .select("ngram", F.col("cnt").cast("double").alias("cnt_est")))
+    tracked = math.ceil(3.5 * 0.75 / (0.05 * phi))
+    if not 0 < phi <= 1 or tracked > 1_000_000:
+        raise ValueError("phi must be between 0.00006 and 1")
+    trigrams = occurrences(_lines(spark, data_dir), orders=(3,))
+    part = trigrams.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(ngram, {tracked})").alias("sketch"), F.count("*").alias("seen"))
+    whole = part.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("seen").alias("total"))
+    most = min(tracked, math.ceil(1 / (0.95 * phi)))
+    return (whole.select("total", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+            .where(F.col("count") >= F.lit(phi * (1 - 1e-12)) * F.col("total"))
+            .select(F.col("item").alias("ngram"), F.col("count").cast("double").alias("cnt_est")))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ngramstats.functions.text import format_fraction, is_two_word_prefix, normalize_path, path_inside, tokenize
+from ngramstats.operators.ngrams import totals_from_counts
 from ngramstats.operators.ranking import best_overall, best_per_group
-from ngramstats.session import reliable_checkpoint
-from ngramstats.sinks.text import check_output_paths, kv_lines, write_parquet, write_text
+from ngramstats.session import reliable_checkpoint, scratch_path
+from ngramstats.sinks.text import check_output_paths, copy_folder, kv_lines, replace_folder, write_parquet, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.stored import (
     COUNT,
@@ -33,12 +34,24 @@ from ngramstats.sources.stored import (
 )
 
 DEFAULT_PREFIX = "united states"
+#: Totals of up to so many runs and orders are sent to every task.
+SENT_TOTALS = 100_000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.count_file_lines(spark, data_dir)
 
 
+def _sent_if_few(totals: DataFrame) -> DataFrame:
+    """``totals``, stored and counted, to be sent to every task if they are few.
+
+    A run and order may hold a large share of all counts, so counts should
+    not be brought together by these keys just to learn their total.
+    """
+    stored = reliable_checkpoint(totals)
+    return F.broadcast(stored) if stored.count() <= SENT_TOTALS else stored
+
+
 def successful_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``model_runs`` rows of kind ``ngram_model`` with status ``SUCCEEDED``."""
     return (tables.model_runs(spark, data_dir)
@@ -158,10 +171,12 @@ def predict_next_word_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_model_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute totals and the model from each run's stored counts.
 
-    Output: ``run_id, n, ngram, cnt, total, fraction``.
+    Totals are summed from the stored lines, before equal n-grams are brought
+    together. Output: ``run_id, n, ngram, cnt, total, fraction``.
     """
-    counts = run_counts(_lines(spark, data_dir))
-    totals = counts.groupBy("run_id", "n").agg(F.sum("cnt").alias("total"))
+    lines = _lines(spark, data_dir)
+    counts = run_counts(lines)
+    totals = _sent_if_few(totals_from_counts(stored_counts(lines), by=["run_id"]))
     return (counts.join(totals, ["run_id", "n"])
             .select("run_id", "n", "ngram", "cnt", "total",
                     format_fraction("cnt", "total").alias("fraction")))
@@ -170,12 +185,16 @@ def resume_model_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_resumed_model(spark: SparkSession, data_dir: str, out_dirs: dict[int, tuple[str, str]]) -> None:
     """Write each run's recomputed totals and model, replacing partial outputs.
 
-    ``out_dirs`` maps ``run_id`` to ``(prob_dir, final_dir)``.
+    ``out_dirs`` maps ``run_id`` to ``(prob_dir, final_dir)``. All runs' models
+    are computed once and stored by run, so each output reads only its own.
     """
     check_output_paths(spark, [path for pair in out_dirs.values() for path in pair], [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
-    model = resume_model_from_counts(spark, data_dir)
+    model = resume_model_from_counts(spark, data_dir).where(F.col("run_id").isin(list(out_dirs)))
+    folder = scratch_path(spark, "resumed-models")
+    model.repartitionByRange("run_id", "ngram").write.partitionBy("run_id").parquet(folder)
+    by_run = spark.read.schema(model.schema).parquet(folder)
     for rid, (prob_dir, final_dir) in out_dirs.items():
-        run = model.where(F.col("run_id") == F.lit(rid))
+        run = by_run.where(F.col("run_id") == F.lit(rid))
         write_text(kv_lines(run.select("n", "total").distinct(), "n", "total"), prob_dir)
         write_text(kv_lines(run, "ngram", "fraction"), final_dir)
 
@@ -271,7 +290,7 @@ def model_from_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _lines(spark, data_dir)
     counts = run_counts(lines)
-    return (counts.join(usable_totals(lines), ["run_id", "n"])
+    return (counts.join(_sent_if_few(usable_totals(lines)), ["run_id", "n"])
             .select("run_id", "n", "ngram", "cnt", "total",
                     format_fraction("cnt", "total").alias("fraction")))
 
@@ -304,14 +323,14 @@ def stored_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     model = stored_model(lines)
     counts = run_counts(lines).select("run_id", "ngram", F.col("cnt").alias("stored_cnt"))
-    totals = run_order_totals(lines).select(
-        "run_id", F.col("n").alias("tn"), F.col("lines").alias("tlines"), F.col("total").alias("stored_total"))
-    j = (model.join(counts, ["run_id", "ngram"], "left")
-         .join(totals, (model["run_id"] == totals["run_id"]) & (model["n"].cast("bigint") == totals["tn"]), "left"))
+    totals = _sent_if_few(run_order_totals(lines).select(
+        "run_id", F.col("n").alias("tn"), F.col("total").alias("stored_total")))
+    j = (model.withColumn("tn", F.col("n").cast("bigint")).join(counts, ["run_id", "ngram"], "left")
+         .join(totals, ["run_id", "tn"], "left"))
     status = (F.when(F.col("stored_cnt").isNull() | (F.col("stored_cnt") != F.col("cnt")), "count_mismatch")
                .when(F.col("stored_total").isNull() | (F.col("stored_total") != F.col("total")), "total_mismatch")
                .otherwise("ok"))
-    return j.select("rec_id", model["run_id"], status.alias("status"))
+    return j.select("rec_id", "run_id", status.alias("status"))
 
 
 def run_outputs_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,22 +444,29 @@ def replay_next_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_replayed_answers(spark: SparkSession, data_dir: str, root: str = "") -> list[str]:
-    """Write each answered job's ``word<TAB>cnt`` to its result folder.
-
-    ``root`` is prepended to the stored (normalized) result paths, so the
-    jobs can be replayed under a sandbox folder. Refused jobs write nothing.
-    The answers (one row per job) are materialized once, then written one
-    folder each, so the counts are not rescanned per job.
+    """Write each answered job's ``word<TAB>cnt`` to its result folder, and return these folders.
+
+    With a ``root``, results go to the same paths below it, so that jobs can be
+    replayed in a folder of their own; without, each goes where its job says,
+    on the file system that it names. Of jobs that share a folder the latest
+    one's answer stays, as if they had run in turn. Refused jobs write nothing,
+    and nothing is written if a folder overlaps another or the count lines.
+    One Spark job writes all answers; the driver then puts each, a single line,
+    in its place.
     """
-    answers = reliable_checkpoint(replay_next_word_runs(spark, data_dir).join(
-        _next_word_jobs(spark, data_dir).select("run_id", "result_dir"), "run_id"))
-    written = []
-    for row in answers.select("run_id", "result_dir").collect():
-        path = root.rstrip("/") + row["result_dir"]
-        one = answers.where(F.col("run_id") == F.lit(row["run_id"]))
-        write_text(kv_lines(one, "word", "cnt"), path)
-        written.append(path)
-    return written
+    submitted = tables.model_runs(spark, data_dir).select("run_id", "submitted_at", F.rtrim("result_dir", F.lit("/")).alias("full"))
+    path = F.concat(F.lit(root.rstrip("/")), F.col("result_dir")) if root else F.col("full")
+    answers = (replay_next_word_runs(spark, data_dir)
+               .join(_next_word_jobs(spark, data_dir).select("run_id", "result_dir"), "run_id").join(submitted, "run_id")
+               .groupBy(path.alias("path")).agg(F.max(F.struct("submitted_at", "run_id", "word", "cnt")).alias("last")))
+    answers = reliable_checkpoint(answers.select("path", "last.run_id", "last.word", "last.cnt"))
+    places = {row["run_id"]: row["path"] for row in answers.select("run_id", "path").collect()}
+    check_output_paths(spark, places.values(), [tables.table_path(data_dir, tables.COUNT_FILE_LINES)])
+    folder = scratch_path(spark, "answers")
+    answers.select("run_id", F.concat_ws("\t", "word", "cnt").alias("value")).write.partitionBy("run_id").option("lineSep", "\n").text(folder)
+    for run_id, place in places.items():
+        replace_folder(spark, place, lambda new, answer=f"{folder}/run_id={run_id}": copy_folder(spark, answer, new))
+    return sorted(places.values())
 
 
 def validate_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
