@@ -28,6 +28,8 @@ from ngramstats.operators.ranking import best_per_group, top_k_per_group
 from ngramstats.sources import tables
 
 UTC = dt.timezone.utc
+#: Totals of up to so many corpora are sent to every task.
+SENT_CORPORA = 100_000
 
 
 def _lines(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -159,7 +161,9 @@ def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are first reduced per file, so only per-file aggregates are joined
     to the registry and regrouped by corpus; a file that holds much of the
     corpus is already combined before that shuffle. Totals are summed from the
-    per-corpus counts, so the text is tokenized once.
+    per-corpus counts, so the text is tokenized once. There are three for each
+    corpus; unless corpora are very many, they are sent to the counts, which
+    then need not move to their corpus, a large key.
     Output: ``corpus, n, ngram, cnt, total, fraction``.
     """
     lines = _lines(spark, data_dir, "file_id")
@@ -169,6 +173,8 @@ def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("corpus", "n", "ngram").agg(F.sum("cnt").alias("cnt")))
     totals = totals_from_counts(counts, by=["corpus"])
     t = totals.select(F.col("corpus").alias("t_corpus"), F.col("n").alias("t_n"), "total")
+    if files.select("corpus").distinct().count() <= SENT_CORPORA:
+        t = F.broadcast(t)
     cond = counts["corpus"].eqNullSafe(t["t_corpus"]) & (counts["n"] == t["t_n"])
     model = counts.join(t, cond).select("corpus", "n", "ngram", "cnt", "total")
     return with_fraction(model).select("corpus", "n", "ngram", "cnt", "total", "fraction")

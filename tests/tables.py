@@ -26,9 +26,12 @@ MODEL_RUNS = pa.schema([
     ("in_dir", pa.string()), ("count_dir", pa.string()), ("prob_dir", pa.string()),
     ("final_dir", pa.string()), ("result_dir", pa.string()), ("prefix", pa.string()),
     ("status", pa.string())])
+PREFIX_REQUESTS = pa.schema([
+    ("request_id", pa.int64()), ("requested_at", pa.timestamp("us", tz="UTC")), ("count_run_id", pa.int64()),
+    ("prefix", pa.string()), ("requested_by", pa.string())])
 
 SCHEMAS = {"corpus_lines": CORPUS_LINES, "corpus_files": CORPUS_FILES,
-           "count_file_lines": COUNT_FILE_LINES, "model_runs": MODEL_RUNS}
+           "count_file_lines": COUNT_FILE_LINES, "model_runs": MODEL_RUNS, "prefix_requests": PREFIX_REQUESTS}
 
 
 def at(minutes: int) -> dt.datetime:
