@@ -7,7 +7,7 @@ So candidates are verified in the order of their projected distance, and the
 search may stop as soon as it is improbable that a vector nearer than those
 found lies further out.
 
-The top of the kd-tree, fitted on a bounded sample, deals all vectors out into
+The top of the kd-tree, fitted on a sample that grows with the parts, deals all vectors out into
 parts of similar size, and each part holds the rest of its tree. A query first
 searches its own part. What it finds there tells which other parts the same
 chi-square test still leaves open, and those are searched next.
@@ -20,6 +20,7 @@ from math import exp, factorial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ PROJECTED = 8
 MISS = 0.03
 #: Vectors in a part, roughly, and in a leaf of its tree, at most.
 PART_ROWS, LEAF_ROWS = 20_000, 128
-#: The tree's top is fitted on at most this many vectors.
-SAMPLE_ROWS = 20_000
+#: The tree's top is fitted on about so many vectors in all, or for each part if that is more. Only their projections are gathered.
+SAMPLE_ROWS, SAMPLE_PART_ROWS = 20_000, 32
 
 _ROWS = "part int, query boolean, id long, vector array<double>, reach double, home int"
 
@@ -198,6 +199,19 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.exists(vector, lambda x: x != 0)
 
 
+def _sampled_points(usable: DataFrame, dimensions: int, share: float) -> np.ndarray:
+    """Projections of the different vectors among a ``share`` of the ids, chosen by hash."""
+    def project(batches):
+        for batch in batches:
+            points = _unit(_matrix(batch.column(0))) @ _projection(dimensions)
+            ends = pa.array(np.arange(len(points) + 1, dtype=np.int32) * PROJECTED)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(points.ravel()))], ["point"])
+
+    chosen = usable.filter(F.shiftrightunsigned(F.xxhash64("id"), 11) < share * 2.0**53).select("vector").distinct()
+    points = pc.list_flatten(chosen.mapInArrow(project, "point array<double>").toArrow()["point"])
+    return np.unique(points.to_numpy().reshape(-1, PROJECTED), axis=0)
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest other rows of each row that ``queries`` selects.
 
@@ -217,9 +231,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5) -> DataFram
     # Of equal vectors no query can have more than k as its neighbours, and one may be its own.
     same = Window.partitionBy("vector").orderBy("id")
     candidates = usable.dropDuplicates(["id", "vector"]).withColumn("n", F.row_number().over(same)).filter(F.col("n") <= k + 1)
-    sample = usable.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
-    sample = pa.concat_arrays(sample.chunks) if isinstance(sample, pa.ChunkedArray) else sample
-    top = TreeTop.fit(_unit(np.unique(_matrix(sample), axis=0)) @ _projection(facts[0]), max(0, round(np.log2(facts[1] / PART_ROWS))))
+    depth = max(0, round(np.log2(facts[1] / PART_ROWS)))
+    top = TreeTop.fit(_sampled_points(usable, facts[0], max(SAMPLE_ROWS, SAMPLE_PART_ROWS << depth) / facts[1]), depth)
 
     def place(batches):
         for batch in batches:

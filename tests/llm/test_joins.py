@@ -83,6 +83,7 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch):
 
 def test_nearest_vectors_reach_the_recall(spark, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "PART_ROWS", 300)
+    monkeypatch.setattr(nearest_vectors, "SAMPLE_ROWS", 400)
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((8, 16))
     vectors = centres[rng.integers(0, 8, 1500)] + 0.4 * rng.standard_normal((1500, 16))
