@@ -39,7 +39,7 @@ from ngramstats.session import reliable_checkpoint, scratch_path
 
 #: Lists for sets of sizes s to GROWTH * s are cut alike.
 GROWTH = 1.5
-#: Bits of a set's sketch.
+#: Bits of a small set's sketch; larger sets have longer ones.
 SKETCH_BITS = 2048
 #: A bucket gets the lists of about this many bytes of text.
 BUCKET_BYTES = 8 << 20
@@ -70,15 +70,15 @@ class Similarity:
     def largest_partner(self, n: int) -> int:
         return 100 * n // self.percent
 
-    def sketch_limit(self, sizes: np.ndarray) -> np.ndarray:
-        """Most bits in which the sketches of similar sets differ, for the sum of their sizes.
+    def sketch_limit(self, sizes: np.ndarray, bits: int) -> np.ndarray:
+        """Most bits in which the sketches of similar sets differ, for the sum of their sizes and the sketches' length.
 
         It is the number of elements they differ in, or seven standard
         deviations more than so many elements set, if that is less.
         """
         differ = sizes * (100 - self.percent) // (100 + self.percent)
-        likely = SKETCH_BITS / 2 * -np.expm1(-2 * differ / SKETCH_BITS)
-        return np.minimum(differ, likely + 7 * np.sqrt(SKETCH_BITS / 4 * -np.expm1(-4 * differ / SKETCH_BITS)))
+        likely = bits / 2 * -np.expm1(-2 * differ / bits)
+        return np.minimum(differ, likely + 7 * np.sqrt(bits / 4 * -np.expm1(-4 * differ / bits)))
 
     def size_pairs(self, n: int) -> list[tuple[int, int]]:
         least = -(-self.percent * n // 100)
@@ -245,12 +245,54 @@ def _stored(links: DataFrame) -> DataFrame:
     return F.broadcast(links) if links.count() <= SENT_LINKS else links
 
 
+def sketch_of(shingles: np.ndarray) -> bytes:
+    """Bits that are each the parity of the elements that fall on it; at least half as many as there are elements."""
+    bits = SKETCH_BITS
+    while 2 * bits < len(shingles):
+        bits *= 2
+    return np.packbits(np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1 > 0).tobytes()
+
+
+class Sketches:
+    """Sketches of several lengths. A longer one is folded to compare it with a shorter one, as the parities of places that become one add up."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.length = np.array([len(x) // 8 for x in sketches])
+        self.row, self.of_length = np.zeros(len(sketches), np.int64), {}
+        for length in np.unique(self.length).tolist():
+            own = np.flatnonzero(self.length == length)
+            self.row[own] = np.arange(len(own))
+            self.of_length[length] = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(len(own), length)
+        self.short = np.zeros((len(sketches), SKETCH_BITS // 64), np.uint64)
+        for length, rows in self.of_length.items():
+            self.short[self.length == length] = self._folded(rows, SKETCH_BITS // 64)
+
+    @staticmethod
+    def _folded(rows: np.ndarray, length: int) -> np.ndarray:
+        return rows if rows.shape[1] == length else np.bitwise_xor.reduce(rows.reshape(len(rows), -1, length), axis=1)
+
+    def likely(self, i: int, others: np.ndarray, sizes: np.ndarray, similar: Similarity) -> np.ndarray:
+        """Those of ``others`` whose sets may be similar to that of ``i``, in order."""
+        small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+        others = others[similar.percent * large <= 100 * small]
+        apart = np.bitwise_count(self.short[others] ^ self.short[i]).sum(axis=1, dtype=np.int64)
+        others = others[apart <= similar.sketch_limit(sizes[others] + sizes[i], SKETCH_BITS)]
+        own, found = self.of_length[self.length[i]][self.row[i]][None], []
+        if own.shape[1] == self.short.shape[1]:
+            return others
+        for length in np.unique(self.length[others]).tolist():
+            some, both = others[self.length[others] == length], min(length, own.shape[1])
+            apart = np.bitwise_count(self._folded(self.of_length[length][self.row[some]], both) ^ self._folded(own, both)).sum(axis=1, dtype=np.int64)
+            found.append(some[apart <= similar.sketch_limit(sizes[some] + sizes[i], 64 * both)])
+        return np.sort(np.concatenate(found)) if found else others
+
+
 def _sketched(documents: DataFrame, words: int) -> DataFrame:
-    """``doc``, the ``size`` of its set, all ``shingles`` packed, and a ``sketch``: each bit is the parity of the elements that fall on it."""
+    """``doc``, the ``size`` of its set, all ``shingles`` packed, and their ``sketch``."""
     def sketch(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), words))
-            bits = [np.packbits(np.bincount((mix(s) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 > 0).tobytes() for s in sets]
+            bits = [sketch_of(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([pack_shingles(s) for s in sets], pa.binary()), pa.array(bits, pa.binary())],
                 ["doc", "size", "shingles", "sketch"])
@@ -279,17 +321,16 @@ def _likely_links(groups: DataFrame, sketches: DataFrame, similar: Similarity, s
     rows = rows.join(blocks, "hub").select("hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "doc", "size", "component", "sketch")
     rows = rows.select("hub", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc", "size", "component", "sketch")
 
-    def links(docs, sizes, components, sketches):
-        label, found = components.copy(), []
-        for i in range(len(docs) - 1):
-            j = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+    def links(start, end, docs, sizes, label, sketches):
+        found, own = [], label[start:end]
+        for i in range(start, end - 1):
+            j = i + 1 + np.flatnonzero(label[i + 1:end] != label[i])
             if len(j):
-                apart = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-                j = j[apart <= similar.sketch_limit(sizes[j] + sizes[i])]
+                j = sketches.likely(i, j, sizes, similar)
             if spanning and len(j):
                 joined, first = np.unique(label[j], return_index=True)
                 j = j[first]
-                label[np.isin(label, joined)] = label[i]
+                own[np.isin(own, joined)] = label[i]
             found.append(np.stack([np.full(len(j), docs[i]), docs[j]]))
         return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
 
@@ -308,8 +349,8 @@ def _likely_links(groups: DataFrame, sketches: DataFrame, similar: Similarity, s
 
     def found_in(table, edges):
         docs, sizes, components = (table.column(i).to_numpy() for i in (3, 4, 5))
-        sketches = np.frombuffer(b"".join(table.column(6).to_pylist()), np.uint64).reshape(len(docs), -1)
-        found = np.concatenate([links(docs[a:b], sizes[a:b], components[a:b], sketches[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], axis=1)
+        sketches, label = Sketches(table.column(6).to_pylist()), components.copy()
+        found = np.concatenate([links(a, b, docs, sizes, label, sketches) for a, b in zip(edges[:-1], edges[1:], strict=True)], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["hub", "doc"])
 
     return (rows.repartition("hub", "a", "b").sortWithinPartitions("hub", "a", "b", "doc").mapInArrow(by_group, "hub long, doc long").distinct())
