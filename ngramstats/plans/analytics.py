@@ -103,7 +103,7 @@ def greedy_continuation_chain(spark: SparkSession, data_dir: str, prefix: str =
     """Grow a chain by appending the most frequent next word and sliding the prefix.
 
     The best next word of every prefix is computed once and checkpointed; each
-    step is then a join of a one-row frontier with that table. Output:
+    step then sends a one-row frontier to that table, which stays where it is. Output:
     ``step, prefix, word, cnt``.
     """
     from ngramstats.session import reliable_checkpoint
@@ -111,7 +111,7 @@ def greedy_continuation_chain(spark: SparkSession, data_dir: str, prefix: str =
     frontier = spark.createDataFrame([(1, prefix)], "step INT, prefix STRING")
     found = []
     for _ in range(steps):
-        row = reliable_checkpoint(frontier.join(best, "prefix").select("step", "prefix", "word", "cnt"))
+        row = reliable_checkpoint(best.join(F.broadcast(frontier), "prefix").select("step", "prefix", "word", "cnt"))
         if row.isEmpty():
             break
         found.append(row)
