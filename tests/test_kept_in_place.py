@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ngramstats import session
-from ngramstats.plans import analytics
+from ngramstats.plans import analytics, phrases
 from tables import line, write_tables
 
 
@@ -27,3 +27,10 @@ def test_a_chain_sends_its_last_words_to_the_table(spark, tmp_dir, monkeypatch,
     chain = analytics.greedy_continuation_chain(spark, folder).orderBy("step").collect()
     assert [r.word for r in chain] == ["sea", "and", "land"]
     assert len(plans) == 5 and not any("Exchange hashpartitioning" in p for p in plans[1:])
+
+
+def test_continuations_are_not_moved_to_a_few_word_pairs(spark, no_automatic_broadcast):
+    counts = spark.createDataFrame([("a b", "c", 2), ("b c", "d", 1)], "state STRING, word STRING, cnt BIGINT")
+    found = phrases._continuations(counts, spark.createDataFrame([("a b",)], "state STRING"))
+    assert [tuple(r) for r in found.collect()] == [("a b", "c", 2, "b c")]
+    assert "Exchange hashpartitioning" not in _plan(found)
