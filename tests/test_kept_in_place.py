@@ -34,3 +34,11 @@ def test_continuations_are_not_moved_to_a_few_word_pairs(spark, no_automatic_bro
     found = phrases._continuations(counts, spark.createDataFrame([("a b",)], "state STRING"))
     assert [tuple(r) for r in found.collect()] == [("a b", "c", 2, "b c")]
     assert "Exchange hashpartitioning" not in _plan(found)
+
+
+def test_places_are_not_moved_to_the_frequent_runs(spark, monkeypatch, no_automatic_broadcast):
+    plans, stored = [], session.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, name: plans.append(_plan(df)) or stored(df, name))
+    runs = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "pos INT, run LONG")
+    assert sorted(r.pos for r in phrases._often(runs, 2).collect()) == [1, 2]
+    assert "Exchange hashpartitioning" not in plans[-1]
