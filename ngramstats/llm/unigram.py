@@ -17,11 +17,12 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -247,18 +248,24 @@ def decode_tokens(encoded: DataFrame, model_file: str | None = None) -> DataFram
     replacement character.
     """
     pieces = Vocabulary(model_file or default_model()).piece_bytes()
+    unknown = max(pieces) + 1  # stands for nothing
 
     def decode(batches):
+        known = pa.array([pieces.get(i, b"") for i in range(unknown + 1)], pa.large_binary())
         for batch in batches:
-            ids, first = batch.column("token_ids"), 0
-            texts, size = [], 0
-            for n in range(len(ids)):
-                text = b"".join([pieces.get(i, b"") for i in ids[n].values.to_pylist()])[1:] if ids[n].is_valid else b""
-                texts.append(text.decode(errors="replace"))
-                size += len(text)
-                if size >= GROUP_CHARS or n == len(ids) - 1:
-                    yield batch.slice(first, n + 1 - first).append_column("text", pa.array(texts, pa.string()))
-                    first, texts, size = n + 1, [], 0
+            ids = batch.column("token_ids")
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            ids, first, done = pc.fill_null(ids.flatten(), unknown).to_numpy(zero_copy_only=False), 0, 0
+            while first < len(ends):
+                last = max(first + 1, int(np.searchsorted(ends, done + GROUP_CHARS, "right")))
+                own = np.r_[ids[done:ends[last - 1]], unknown]
+                found = known.take(pa.array(np.where((own >= 0) & (own < unknown), own, unknown)))
+                # The pieces lie one behind the other, so a text is one run of their bytes.
+                starts, joined = np.frombuffer(found.buffers()[1], np.int64), memoryview(found.buffers()[2] or b"")
+                places = starts[np.r_[done, ends[first:last]] - done].tolist()
+                texts = [str(joined[a + 1:b], "utf-8", "replace") if b > a else "" for a, b in pairwise(places)]
+                yield batch.slice(first, last - first).append_column("text", pa.array(texts, pa.string()))
+                first, done = last, ends[last - 1]
 
     encoded = encoded.drop("text")
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))

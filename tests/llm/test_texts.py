@@ -57,6 +57,17 @@ def test_words_that_give_an_entity_away_are_removed(spark):
     assert clean[6] == texts[6]
 
 
+@needs_tokenizer
+def test_ids_that_stand_for_nothing_leave_no_text(spark):
+    encoded = unigram.encode_texts(_documents(spark, ["one two", "é ☃ three" * 50, ""])).select("doc_id", "token_ids")
+    ids = {r.doc_id: r.token_ids for r in encoded.collect()}
+    rows = [(0, ids[0]), (1, None), (2, [-1, 10**9, None]), (3, ids[1]), (4, []), (5, [ids[0][0], 10**9, *ids[0][1:]])]
+    found = unigram.decode_tokens(spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1)).collect()
+    assert [r.text for r in found] == ["one two", "", "", "é ☃ three" * 50, "", "one two"]
+    nothing = unigram.decode_tokens(spark.createDataFrame([(0, None), (1, [])], "doc_id long, token_ids array<int>").coalesce(1))
+    assert [r.text for r in nothing.collect()] == ["", ""]
+
+
 def test_words_that_give_an_entity_away_are_removed_everywhere(spark):
     # An invented person whose name stands far from the address, at the end of a sentence, or in a text without it.
     filler = "the train left the station at noon " * 20
