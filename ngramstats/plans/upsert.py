@@ -11,11 +11,14 @@ from ngramstats.functions.times import utc_instant
 from ngramstats.operators.lines import kept_lines, kept_records, model_lines, physical_lines, tokenized
 from ngramstats.operators.ngrams import count_ngrams, occurrences
 from ngramstats.plans.stored import _one_run
+from ngramstats.session import stored
 from ngramstats.sinks.text import check_output_paths, kv_lines, write_parquet, write_text
 from ngramstats.sources import tables
 from ngramstats.sources.stored import run_counts
 
 UTC = dt.timezone.utc
+#: The hashes of up to so many withdrawn n-grams are sent to the stored counts.
+SENT_NGRAMS = 4_000_000
 DEFAULT_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=UTC)
 
 
@@ -53,14 +56,27 @@ def counts_without_unregistered_files(spark: SparkSession, data_dir: str, counts
     earlier withdrawal. What that took out is taken into account, so running
     this again changes nothing. Output: ``n, ngram, cnt, removed``, for
     n-grams that still occur. Only the withdrawn lines are read in full.
+    Their counts are stored at once, and the other n-grams stay where they are.
     """
     files = tables.corpus_files(spark, data_dir).select("file_id")
     records = kept_records(tables.corpus_lines(spark, data_dir), ("value", "file_id")).join(files, "file_id", "left_anti")
     gone = count_ngrams(occurrences(kept_lines(tokenized(physical_lines(records))))).select("n", "ngram", F.col("cnt").alias("gone"))
+    gone = stored(gone, "withdrawn-counts")
     before = F.coalesce("removed", F.lit(0)) if "removed" in counts.columns else F.lit(0)
+    counts = counts.select("n", "ngram", (F.col("cnt") + before).alias("cnt"))
     removed = F.coalesce("gone", F.lit(0)).cast("long")
-    return (counts.join(gone, ["n", "ngram"], "left").select("n", "ngram", (F.col("cnt") + before - removed).alias("cnt"), removed.alias("removed"))
-            .where(F.col("cnt") > 0))
+
+    def reduced(some: DataFrame) -> DataFrame:
+        return some.join(gone, ["n", "ngram"], "left").select("n", "ngram", (F.col("cnt") - removed).alias("cnt"), removed.alias("removed"))
+
+    if gone.count() > SENT_NGRAMS:
+        return reduced(counts).where(F.col("cnt") > 0)
+    # Only n-grams that may have lost something move to what they lost.
+    hashed = F.xxhash64("ngram")
+    withdrawn = F.broadcast(gone.select(hashed.alias("hash")).distinct())
+    touched = counts.join(withdrawn, hashed == withdrawn["hash"], "left_semi")
+    others = counts.join(withdrawn, hashed == withdrawn["hash"], "left_anti")
+    return others.withColumn("removed", F.lit(0).cast("long")).union(reduced(touched)).where(F.col("cnt") > 0)
 
 
 def withdraw_unregistered_files(spark: SparkSession, data_dir: str, counts_path: str) -> None:
