@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ngramstats.functions.times import utc_day, utc_instant
-from ngramstats.operators.lines import model_lines
+from ngramstats.operators.groups import count_by_group
+from ngramstats.operators.lines import kept_records, model_lines
 from ngramstats.operators.ngrams import (
     count_ngrams,
     ngram_model,
@@ -151,8 +152,8 @@ def next_word_holdout_accuracy(spark: SparkSession, data_dir: str,
 
 def ngram_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per source file: ``file_id, n, ngram, cnt``."""
-    lines = _lines(spark, data_dir, "file_id")
-    return count_ngrams(occurrences(lines, keep=("file_id",)), by=["file_id"])
+    lines = tables.corpus_lines(spark, data_dir)
+    return count_by_group(kept_records(lines, ("value", "file_id")), "file_id", lines)
 
 
 def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +167,8 @@ def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     then need not move to their corpus, a large key.
     Output: ``corpus, n, ngram, cnt, total, fraction``.
     """
-    lines = _lines(spark, data_dir, "file_id")
     files = _file_corpus(spark, data_dir)
-    by_file = count_ngrams(occurrences(lines, keep=("file_id",)), by=["file_id"])
+    by_file = ngram_counts_by_file(spark, data_dir)
     counts = (by_file.join(files, "file_id", "left")
               .groupBy("corpus", "n", "ngram").agg(F.sum("cnt").alias("cnt")))
     totals = totals_from_counts(counts, by=["corpus"])
