@@ -98,14 +98,18 @@ class Similarity:
         return n - 1
 
     def size_classes(self, n: int) -> list[tuple[int, int, int]]:
-        """(class, slices, spare) of the lists that a set of size n goes to."""
+        """(class, slices, differ) of the lists that a set of size n goes to.
+
+        It differs from a similar set of the class in ``differ`` slices at most.
+        """
         if n in self._classes:
             return self._classes[n]
         found, low, number = self._classes.setdefault(n, []), self.boundary + 1, 0
         while low <= self.largest_partner(n):
             top = max(low, int(low * GROWTH))
             if top >= n:
-                found.append((number, *self.slices(top)))
+                differ = (n + min(top, self.largest_partner(n))) * (100 - self.percent) // (100 + self.percent)
+                found.append((number, self.slices(top)[0], differ))
             low, number = top + 1, number + 1
         return found
 
@@ -151,12 +155,12 @@ def list_keys(shingles: np.ndarray, similar: Similarity) -> np.ndarray:
                 left_out = list(combinations(range(n), n - similar.overlap(a, b)))
                 sums = mixed[np.array(left_out, dtype=np.int64)].sum(axis=1) if left_out[0] else np.zeros(1, np.uint64)
                 keys.append(mix((whole - sums) ^ np.uint64(a * 1009 + b)))
-    for number, slices, spare in similar.size_classes(n):
+    for number, slices, differ in similar.size_classes(n):
         place = ((shingles >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         content = np.add.reduceat(mixed, first)
         place = place[first]
-        if slices - len(first) > spare:  # so many empty slices may be all that two sets agree in
+        if len(first) <= differ:  # else a similar set has one of the filled slices too; empty ones are what unlike sets share
             empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), place)
             content, place = np.r_[content, np.zeros(len(empty), np.uint64)], np.r_[place, empty]
         keys.append(mix(content ^ mix(place + np.uint64((number + 1) << 32))))

@@ -45,6 +45,21 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, percent, words, bloc
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_only_similar_sets_meet_in_lists():
+    rng, similar = np.random.default_rng(2), jaccard_join.Similarity(80)
+
+    def keys(hashes):
+        return set(jaccard_join.list_keys(np.sort(hashes), similar).tolist())
+
+    seen: set[int] = set()
+    for n in range(11, 811, 2):
+        own = rng.integers(0, 2**64, n, dtype=np.uint64, endpoint=False)
+        least = -(-80 * n // 100)  # a part of the set that is just similar to it
+        assert keys(own) & keys(own[:least])
+        assert not seen & keys(own)
+        seen |= keys(own)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_groups(docs).count() == 0
