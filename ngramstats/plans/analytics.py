@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ngramstats.functions.times import utc_day, utc_instant
 from ngramstats.operators.groups import count_by_group
-from ngramstats.operators.lines import kept_records, model_lines
+from ngramstats.operators.lines import kept_lines, kept_records, model_lines, physical_lines, text_tasks, tokenized
 from ngramstats.operators.ngrams import (
     count_ngrams,
     ngram_model,
@@ -159,18 +159,18 @@ def ngram_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_model_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model per corpus (unknown files form the null corpus).
 
-    Counts are first reduced per file, so only per-file aggregates are joined
-    to the registry and regrouped by corpus; a file that holds much of the
-    corpus is already combined before that shuffle. Totals are summed from the
+    Each record takes the corpus of its file along, so a task holds one table
+    of n-grams, for an even share of the text. Totals are summed from the
     per-corpus counts, so the text is tokenized once. There are three for each
     corpus; unless corpora are very many, they are sent to the counts, which
     then need not move to their corpus, a large key.
     Output: ``corpus, n, ngram, cnt, total, fraction``.
     """
     files = _file_corpus(spark, data_dir)
-    by_file = ngram_counts_by_file(spark, data_dir)
-    counts = (by_file.join(files, "file_id", "left")
-              .groupBy("corpus", "n", "ngram").agg(F.sum("cnt").alias("cnt")))
+    delivered = tables.corpus_lines(spark, data_dir)
+    records = kept_records(delivered, ("value", "file_id")).join(files, "file_id", "left")
+    lines = physical_lines(records.repartition(text_tasks(delivered), "line_id"), "corpus")
+    counts = count_ngrams(occurrences(kept_lines(tokenized(lines)), keep=("corpus",)), ["corpus"])
     totals = totals_from_counts(counts, by=["corpus"])
     t = totals.select(F.col("corpus").alias("t_corpus"), F.col("n").alias("t_n"), "total")
     if files.select("corpus").distinct().count() <= SENT_CORPORA:
