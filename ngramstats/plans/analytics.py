@@ -26,6 +26,7 @@ from ngramstats.operators.ngrams import (
     with_fraction,
 )
 from ngramstats.operators.ranking import best_per_group, top_k_per_group
+from ngramstats.session import stored
 from ngramstats.sources import tables
 
 UTC = dt.timezone.utc
@@ -272,10 +273,11 @@ def corpus_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Words are first grouped by the set of corpora that use them; pairs are
     then formed per distinct set, weighted by how many words share it, so the
     pairing work depends on the number of corpora and sets, not on the words.
+    The vocabularies are stored, so the text is read once.
     Output: ``corpus_a, corpus_b, shared, union_size, jaccard``.
     """
     lines = _lines(spark, data_dir, "file_id").join(_file_corpus(spark, data_dir), "file_id", "inner")
-    vocab = lines.select("corpus", F.explode("tokens").alias("word")).distinct()
+    vocab = stored(lines.select("corpus", F.explode("tokens").alias("word")).distinct(), "vocabularies")
     sizes = vocab.groupBy("corpus").agg(F.count(F.lit(1)).alias("size"))
     sets = (vocab.groupBy("word").agg(F.array_sort(F.collect_set("corpus")).alias("cs"))
             .groupBy("cs").agg(F.count(F.lit(1)).alias("words")))

@@ -16,3 +16,11 @@ def test_a_corpus_is_counted_without_counts_of_its_files(spark, tmp_dir):
     model = analytics.ngram_model_by_corpus(spark, folder)
     assert "HashAggregate(keys=[file_id" not in _plan(model)
     assert {(r.corpus, r.fraction) for r in model.where("n = 3").collect()} == {("x", "2/2"), (None, "1/1")}
+
+
+def test_vocabularies_are_compared_without_reading_the_text_again(spark, tmp_dir):
+    folder = write_tables(tmp_dir, corpus_lines=[line(1, "a b c"), line(2, "b c d", file_id=2)],
+                          corpus_files=[{"file_id": 1, "corpus": "x"}, {"file_id": 2, "corpus": "y"}])
+    overlap = analytics.corpus_vocabulary_overlap(spark, folder)
+    assert not any("corpus_lines" in f for f in overlap.inputFiles())
+    assert [tuple(r) for r in overlap.collect()] == [("x", "y", 2, 4, 0.5)]
