@@ -221,13 +221,12 @@ def trending_trigrams(spark: SparkSession, data_dir: str,
 
     Output: ``ngram, recent_cnt, earlier_cnt, ratio, rank`` for the top ``k``
     by ratio, then recent count, then n-gram. The top ``k`` is a distributed
-    top-k; only those ``k`` rows are numbered.
+    top-k; only those ``k`` rows are numbered. Both counts of a trigram come
+    from one aggregate.
     """
     lines = _lines(spark, data_dir, "written_at").withColumn("recent", F.col("written_at") >= utc_instant(cutoff))
-    tri = trigram_counts(lines, by=["recent"]).withColumn("ngram", F.concat_ws(" ", "prefix", "word"))
-    per = tri.groupBy("ngram").agg(
-        F.sum(F.when(F.col("recent"), F.col("cnt")).otherwise(0)).cast("bigint").alias("recent_cnt"),
-        F.sum(F.when(~F.col("recent"), F.col("cnt")).otherwise(0)).cast("bigint").alias("earlier_cnt"))
+    per = occurrences(lines, orders=(3,), keep=("recent",)).groupBy("ngram").agg(
+        F.count_if("recent").alias("recent_cnt"), F.count_if(~F.col("recent")).alias("earlier_cnt"))
     ratio = ((F.col("recent_cnt") + 1) / (F.col("earlier_cnt") + 1)).cast("double")
     order = [F.col("ratio").desc(), F.col("recent_cnt").desc(), F.col("ngram").asc()]
     top = per.where(F.col("recent_cnt") >= min_recent).withColumn("ratio", ratio).orderBy(*order).limit(k)
