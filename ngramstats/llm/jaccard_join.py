@@ -6,7 +6,8 @@ that fixed size is enumerated, and sets that meet in a subset are candidates.
 Large sets would have too many subsets; they go to inverted lists instead. A
 list stands for the exact content of one slice of the hash range, and the
 range is cut into more slices than two similar sets can differ in, so such sets
-meet in at least one list. The size at which lists get cheaper than subsets is
+meet in at least one list. This holds without the slices of fewest shingles too,
+which unlike sets share most often. The size at which lists get cheaper than subsets is
 the boundary between the two.
 
 Lists can be long: thousands of near copies of one text share most of theirs. So no
@@ -85,7 +86,7 @@ class Similarity:
         return [(min(n, m), max(n, m)) for m in range(least, self.largest_partner(n) + 1)]
 
     def slices(self, top: int) -> tuple[int, int]:
-        """For sets of up to ``top`` elements: the slices of the hash range, and how many may be empty in both."""
+        """For sets of up to ``top`` elements: the slices of the hash range, and how many of them no set needs."""
         differ = 2 * top * (100 - self.percent) // (100 + self.percent)
         spare = 2 + int(2 * differ * exp(-top / GROWTH / (differ + 1)))  # seldom are more of them empty
         return differ + 1 + spare, spare
@@ -156,14 +157,13 @@ def list_keys(shingles: np.ndarray, similar: Similarity) -> np.ndarray:
                 sums = mixed[np.array(left_out, dtype=np.int64)].sum(axis=1) if left_out[0] else np.zeros(1, np.uint64)
                 keys.append(mix((whole - sums) ^ np.uint64(a * 1009 + b)))
     for number, slices, differ in similar.size_classes(n):
-        place = ((shingles >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+        place = (((shingles >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        content = np.add.reduceat(mixed, first)
-        place = place[first]
-        if len(first) <= differ:  # else a similar set has one of the filled slices too; empty ones are what unlike sets share
-            empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), place)
-            content, place = np.r_[content, np.zeros(len(empty), np.uint64)], np.r_[place, empty]
-        keys.append(mix(content ^ mix(place + np.uint64((number + 1) << 32))))
+        content = np.zeros(slices, np.uint64)
+        content[place[first]] = np.add.reduceat(mixed, first)
+        key = mix(content ^ mix(np.arange(slices, dtype=np.uint64) + np.uint64((number + 1) << 32)))
+        # The first slice that two similar sets share, in an order by content, has at most ``differ`` others before it in each.
+        keys.append(key[np.lexsort((key, -np.bincount(place, minlength=slices)))[:differ + 1]])
     return np.concatenate(keys)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ngramstats.llm.names import unused_name
 from ngramstats.session import reliable_checkpoint
 
-#: Bits of the hash that each histogram resolves, and how many there are.
-LEVEL_BITS, LEVELS = 12, 5
+#: Bits of the hash that each histogram resolves. The last one has few documents left, so it can tell all hashes apart.
+LEVELS = (12, 12, 36)
 #: No document is taken more often than this.
 MOST_REPEATS = 3
 
@@ -51,9 +51,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...]) -> DataFrame:
             .select("source", "source_size", F.least("limit", F.coalesce(F.col("ratio") * F.col("weight"), "limit")).alias("target")))
 
 
+def _top(level: int) -> Column:
+    """The bits of ``hash`` that the levels up to the given one resolve."""
+    return F.shiftrightunsigned("hash", 64 - sum(LEVELS[:level + 1]))
+
+
 def _bucket(level: int) -> Column:
     """The bits of ``hash`` that the given level resolves."""
-    return F.shiftrightunsigned("hash", 64 - LEVEL_BITS * (level + 1)).bitwiseAND(F.lit((1 << LEVEL_BITS) - 1))
+    return _top(level).bitwiseAND(F.lit((1 << LEVELS[level]) - 1))
 
 
 def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     found = budgets.select(F.col("source").alias("of"), F.col("budget").alias("gap"), F.lit(0).cast("long").alias("threshold"))
     rows = sized
-    for level in range(LEVELS):
+    for level, bits in enumerate(LEVELS):
         running = Window.partitionBy("of").orderBy("bucket")
         sums = (rows.groupBy("source", _bucket(level).alias("bucket")).agg(F.sum("size").alias("size"))
                 .join(found, F.col("source").eqNullSafe(F.col("of")))
@@ -72,9 +77,8 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         # Where no bucket goes beyond the budget, all of them are below the threshold.
         found = reliable_checkpoint(sums.groupBy("of", "threshold", "gap").agg(edge.alias("edge")).select(
             "of", (F.col("gap") - F.coalesce("edge.before", F.lit(0))).alias("gap"), F.col("edge.size").alias("next"),
-            (F.col("threshold") * (1 << LEVEL_BITS) + F.coalesce("edge.bucket", F.lit((1 << LEVEL_BITS) - 1))).alias("threshold")))
-        top = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * (level + 1))
-        rows = sized.join(found.select("of", "threshold"), F.col("source").eqNullSafe(F.col("of")) & (top == F.col("threshold"))).select(*sized.columns)
+            (F.col("threshold") * (1 << bits) + F.coalesce("edge.bucket", F.lit((1 << bits) - 1))).alias("threshold")))
+        rows = sized.join(found.select("of", "threshold"), F.col("source").eqNullSafe(F.col("of")) & (_top(level) == F.col("threshold"))).select(*sized.columns)
     return found
 
 
@@ -92,7 +96,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) ->
     targets = source_targets(sized, weights)
     every = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = reliable_checkpoint(targets.withColumn("every", every).withColumn("budget", F.col("target") - F.col("every") * F.col("source_size")))
-    place = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS)
+    place = _top(len(LEVELS) - 1)
     own = F.col("source").eqNullSafe(F.col("of"))
     first = _thresholds(sized.filter("size > 0"), targets.filter("budget > 0").select("source", "budget"))
     # The document at the threshold can be much larger than the gap; smaller ones behind it fill that up.

@@ -60,6 +60,13 @@ def test_only_similar_sets_meet_in_lists():
         seen |= keys(own)
 
 
+def test_sets_go_to_no_more_lists_than_needed():
+    rng, similar = np.random.default_rng(4), jaccard_join.Similarity(80)
+    for n in (12, 40, 150, 800):
+        hashes = np.sort(rng.integers(0, 2**64, n, dtype=np.uint64, endpoint=False))
+        assert len(jaccard_join.list_keys(hashes, similar)) == sum(differ + 1 for _, _, differ in similar.size_classes(n))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_groups(docs).count() == 0

@@ -89,6 +89,14 @@ def test_mix_follows_the_targets(spark):
     assert mixture.take_mix(docs).count() == mixed.repeats.sum()
 
 
+def test_the_mix_is_found_in_few_passes(spark, monkeypatch):
+    passes, store = [], mixture.reliable_checkpoint
+    monkeypatch.setattr(mixture, "reliable_checkpoint", lambda df: passes.append(df) or store(df))
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "abc"[i % 3]) for i in range(300)], "doc_id long, text string, source string")
+    assert mixture.mix_sources(docs).count() == 300
+    assert len(passes) <= 8
+
+
 def test_quality_counts_and_outliers(spark):
     usual = [" ".join(f"word{(i * 7 + j * j) % 97}" for j in range(40 + i % 30)) for i in range(400)]
     odd = ["a b c d e " * 4, "short", None, "#$% &|< " * 1 + " ".join(f"*{j}$#<>|" for j in range(60)), "x y\nx y\n\n \n1 2 3 4 5 6 7 8 9"]
